@@ -51,7 +51,7 @@ def clean_volume(text: Column | str, missing: int | None = -1) -> Column:
 def parse_trade_date(text: Column | str) -> Column:
     """Date text written exactly as an existing YYYY-MM-DD day, else NULL."""
     t = _col(text)
-    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def date_status(text: Column | str) -> Column:
