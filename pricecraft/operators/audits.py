@@ -17,7 +17,7 @@ from pricecraft.functions.parsing import (
     nan_to_null,
     parse_trade_date,
 )
-from pricecraft.operators.ingest import price_files
+from pricecraft.operators.ingest import LEGACY_SYMBOL_FROM_PATH_SQL, PARSED_LINES_SQL, price_files
 
 # Lines per block when a file's running maximum date is computed in pieces.
 DEFAULT_BLOCK_LINES = 1 << 16
@@ -190,3 +190,83 @@ def symbol_collisions(legacy: DataFrame) -> DataFrame:
         )
         .where(F.col("n_symbols") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the reports return, over tables
+# registered under their own names.
+
+ENRICH_SECURITY_NAME_SQL = f"""
+SELECT p.sec_type, p.symbol, m.security_name
+FROM (SELECT DISTINCT sec_type, symbol FROM ({PARSED_LINES_SQL})) p
+LEFT JOIN symbol_meta m ON p.symbol = m.symbol
+"""
+
+UNMATCHED_PRICE_SYMBOLS_SQL = f"""
+SELECT sec_type, symbol, count(*) AS n_lines
+FROM ({PARSED_LINES_SQL}) p
+WHERE NOT EXISTS (SELECT 1 FROM symbol_meta m WHERE m.symbol = p.symbol)
+GROUP BY sec_type, symbol
+"""
+
+UNPRICED_META_SYMBOLS_SQL = f"""
+SELECT symbol, count(*) AS n_listings
+FROM symbol_meta m
+WHERE NOT EXISTS (SELECT 1 FROM ({PARSED_LINES_SQL}) p WHERE p.symbol = m.symbol)
+GROUP BY symbol
+"""
+
+DUPLICATE_META_SYMBOLS_SQL = """
+SELECT symbol, count(*) AS n_listings, count(DISTINCT security_name) AS n_names
+FROM symbol_meta GROUP BY symbol HAVING count(*) >= 2
+"""
+
+DUPLICATE_TRADE_DAYS_SQL = f"""
+WITH ok AS (
+  SELECT sec_type, symbol, trade_date,
+    CASE WHEN isnan(open) THEN NULL ELSE open END AS o,
+    CASE WHEN isnan(high) THEN NULL ELSE high END AS h,
+    CASE WHEN isnan(low) THEN NULL ELSE low END AS l,
+    CASE WHEN isnan(close) THEN NULL ELSE close END AS c,
+    clean_adj_close AS a, clean_volume AS v
+  FROM ({PARSED_LINES_SQL}) WHERE date_status = 'ok'
+), versions AS (
+  SELECT sec_type, symbol, trade_date, o, h, l, c, a, v, count(*) AS k
+  FROM ok GROUP BY sec_type, symbol, trade_date, o, h, l, c, a, v
+)
+SELECT sec_type, symbol, trade_date, CAST(sum(k) AS BIGINT) AS n_lines, count(*) AS n_versions
+FROM versions GROUP BY sec_type, symbol, trade_date HAVING sum(k) >= 2
+"""
+
+FILE_ORDER_VIOLATIONS_SQL = f"""
+WITH lines AS (SELECT DISTINCT src_path, line_no, trade_date FROM ({PARSED_LINES_SQL})),
+scanned AS (
+  SELECT *, max(trade_date) OVER (PARTITION BY src_path ORDER BY line_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM lines
+)
+SELECT src_path, count(*) AS n_lines, count(*) FILTER (WHERE trade_date < latest_before) AS n_late_lines
+FROM scanned GROUP BY src_path
+"""
+
+INGEST_QUALITY_BY_SYMBOL_SQL = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY src_path, line_no) AS copy_no FROM ({PARSED_LINES_SQL})
+), counts AS (
+  SELECT sec_type, symbol,
+    count(*) AS n_rows,
+    count(*) FILTER (WHERE copy_no > 1) AS n_repeated,
+    count(*) FILTER (WHERE date_status = 'invalid') AS n_invalid_date,
+    count(*) FILTER (WHERE date_status = 'missing') AS n_missing_date,
+    count(*) FILTER (WHERE clean_volume = -1) AS n_missing_volume,
+    count(*) FILTER (WHERE clean_adj_close IS NULL) AS n_missing_adj_close
+  FROM numbered GROUP BY sec_type, symbol
+)
+SELECT c.*, EXISTS (SELECT 1 FROM symbol_meta m WHERE m.symbol = c.symbol) AS has_metadata
+FROM counts c
+"""
+
+SYMBOL_COLLISIONS_SQL = f"""
+WITH pairs AS (SELECT DISTINCT symbol, legacy_symbol FROM ({LEGACY_SYMBOL_FROM_PATH_SQL}))
+SELECT legacy_symbol, count(*) AS n_symbols, list_sort(list(symbol)) AS symbols
+FROM pairs GROUP BY legacy_symbol HAVING count(*) >= 2
+"""

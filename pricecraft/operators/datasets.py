@@ -99,3 +99,56 @@ def symbol_folds(rows: DataFrame, k: int = DEFAULT_FOLDS) -> DataFrame:
     if n_symbols <= MAX_BROADCAST_SYMBOLS:
         folds = F.broadcast(folds)
     return rows.join(folds, "symbol").select(*rows.columns, "fold")
+
+
+# Reference SQL (DuckDB dialect) for the training data, as functions of a
+# query for the feature table. The symbol draw and folds are exact; the hash
+# split has no SQL statement beyond its share of test rows.
+
+
+def training_set_sql(features_sql: str) -> str:
+    return f"""
+SELECT symbol, trade_date, volume, vol_moving_avg, adj_close_rolling_med
+FROM ({features_sql})
+WHERE sec_type = 'stocks' AND vol_moving_avg IS NOT NULL AND adj_close_rolling_med IS NOT NULL
+"""
+
+
+def sample_symbols_sql(n: int = DEFAULT_SAMPLE_SYMBOLS, seed: int = DEFAULT_SEED) -> str:
+    return f"""
+SELECT symbol FROM (SELECT DISTINCT symbol FROM symbol_meta)
+ORDER BY md5(concat_ws('|', 'sample', '{seed}', symbol)), symbol
+LIMIT {n}
+"""
+
+
+def tuning_sample_sql(features_sql: str, n: int = DEFAULT_SAMPLE_SYMBOLS) -> str:
+    return f"""
+SELECT * FROM ({training_set_sql(features_sql)})
+WHERE symbol IN ({sample_symbols_sql(n)})
+"""
+
+
+def cv_folds_sql(features_sql: str, k: int = DEFAULT_FOLDS) -> str:
+    tuning = tuning_sample_sql(features_sql)
+    return f"""
+WITH rows AS ({tuning}),
+folds AS (
+  SELECT symbol, CAST(ntile({k}) OVER (ORDER BY symbol) - 1 AS INTEGER) AS fold
+  FROM (SELECT DISTINCT symbol FROM rows)
+)
+SELECT rows.*, folds.fold FROM rows JOIN folds USING (symbol)
+"""
+
+
+def naive_metrics_sql(features_sql: str) -> str:
+    """Metrics of the 30-row mean volume taken as the prediction."""
+    return f"""
+WITH t AS ({training_set_sql(features_sql)}),
+s AS (
+  SELECT count(*) AS n, avg(abs(volume - vol_moving_avg)) AS mae,
+    avg((volume - vol_moving_avg) * (volume - vol_moving_avg)) AS mse, var_pop(volume) AS v
+  FROM t
+)
+SELECT n, mae, mse, CASE WHEN v <> 0 THEN 1 - mse / v END AS r2 FROM s
+"""

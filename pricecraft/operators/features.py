@@ -252,3 +252,25 @@ def rolling_features_sql(bars_sql: str, n: int = DEFAULT_WINDOW) -> str:
     return ROLLING_FEATURES_SQL_TEMPLATE.format(
         bars=bars_sql, n=n, before=n - 1, lo=(n - 1) // 2 + 1, hi=n // 2 + 1
     )
+
+
+def feature_coverage_sql(features_sql: str) -> str:
+    """DuckDB SQL for :func:`feature_coverage` over a feature query."""
+    return f"""
+SELECT sec_type, symbol, count(*) AS n_rows, count(trade_date) AS n_dated,
+  count(vol_moving_avg) AS n_with_mean, count(adj_close_rolling_med) AS n_with_median
+FROM ({features_sql}) GROUP BY sec_type, symbol
+"""
+
+
+def latest_features_sql(features_sql: str) -> str:
+    """DuckDB SQL for :func:`latest_features` over a feature query."""
+    return f"""
+SELECT sec_type, symbol, trade_date, volume, vol_moving_avg, adj_close_rolling_med FROM (
+  SELECT *, row_number() OVER (PARTITION BY sec_type, symbol ORDER BY
+    trade_date DESC NULLS FIRST, volume DESC NULLS FIRST, adj_close DESC NULLS FIRST,
+    open DESC NULLS FIRST, high DESC NULLS FIRST, low DESC NULLS FIRST,
+    close DESC NULLS FIRST, security_name DESC NULLS FIRST) AS from_last
+  FROM ({features_sql}) WHERE trade_date IS NOT NULL
+) WHERE from_last = 1
+"""

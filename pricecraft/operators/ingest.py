@@ -166,6 +166,9 @@ SELECT *,
   CASE WHEN regexp_full_match(trim(volume), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
         AND abs(TRY_CAST(trim(volume) AS DOUBLE)) < 9223372036854775808.0
        THEN CAST(floor(TRY_CAST(trim(volume) AS DOUBLE)) AS BIGINT) ELSE -1 END AS clean_volume,
+  CASE WHEN regexp_full_match(trim(volume), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+        AND abs(TRY_CAST(trim(volume) AS DOUBLE)) < 9223372036854775808.0
+       THEN CAST(floor(TRY_CAST(trim(volume) AS DOUBLE)) AS BIGINT) END AS volume_or_null,
   CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS clean_adj_close
 FROM price_rows
 """
@@ -196,6 +199,13 @@ FROM ({PARSED_LINES_SQL}) p LEFT JOIN symbol_meta m ON p.symbol = m.symbol
 WHERE p.date_status <> 'invalid'
 """
 
+CLEAN_PRICE_BARS_NULL_VOLUME_SQL = f"""
+SELECT p.sec_type, p.symbol, m.security_name, p.trade_date, p.open, p.high, p.low,
+       p.close, p.clean_adj_close AS adj_close, p.volume_or_null AS volume
+FROM ({PARSED_LINES_SQL}) p LEFT JOIN symbol_meta m ON p.symbol = m.symbol
+WHERE p.date_status <> 'invalid'
+"""
+
 CLEAN_PRICE_BARS_LEGACY_SYMBOLS_SQL = f"""
 SELECT p.sec_type, p.legacy AS symbol, m.security_name, p.trade_date, p.open, p.high, p.low,
        p.close, p.clean_adj_close AS adj_close, p.clean_volume AS volume

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from pricecraft.operators import audits, datasets, features, ingest, model, scoring
 from pricecraft.plans import jobs
 from pricecraft.plans.workspace import new_run_dir
+from pricecraft.sources.csv_files import read_price_csv, read_symbol_csv, stage_price_csv, stage_symbol_csv
 from pricecraft.sources.tables import read_price_rows, read_symbol_meta, read_volume_requests
+from pricecraft.streaming.ingest_stream import IngestStreamPaths, run_ingest_stream
+from pricecraft.streaming.score_stream import run_score_stream
 
 # Window length of the custom-window job.
 CUSTOM_WINDOW = 5
@@ -295,3 +298,49 @@ def score_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_features(saved, latest).select(
         "symbol", "trade_date", *datasets.FEATURES, "prediction"
     )
+
+
+# Streams.
+
+
+def ingest_price_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the price lines in ``data_dir`` into a bars table and a
+    quarantine; returns the bars table once every landed file is processed."""
+    root = new_run_dir(spark, "ingest-stream")
+    paths = IngestStreamPaths(f"{root}/bars", f"{root}/quarantine", f"{root}/checkpoints")
+    meta = read_symbol_meta(spark, data_dir)
+    bars = run_ingest_stream(spark, data_dir, meta, paths, file_glob="price_rows.parquet")
+    return bars.select(*ingest.BAR_COLUMNS)
+
+
+def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the model, then answer the requests in ``data_dir`` as a
+    stream with the saved model; returns the replies table."""
+    paths, _ = _fit(spark, data_dir, "score-stream")
+    return run_score_stream(
+        spark,
+        paths.model,
+        data_dir,
+        f"{paths.root}/replies",
+        f"{paths.root}/checkpoints/replies",
+        file_glob="volume_requests.parquet",
+    )
+
+
+# CSV files.
+
+
+def price_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the price lines as per-symbol CSV files and read them back."""
+    root = f"{new_run_dir(spark, 'price-csv')}/landing"
+    staged = stage_price_csv(read_price_rows(spark, data_dir), root)
+    staged.agg(F.sum("n_lines")).first()
+    return read_price_csv(spark, root)
+
+
+def symbol_meta_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the listing metadata as one CSV file and read back the symbol
+    and security name by header name."""
+    path = f"{new_run_dir(spark, 'symbol-csv')}/symbols"
+    stage_symbol_csv(read_symbol_meta(spark, data_dir), path)
+    return read_symbol_csv(spark, path)

@@ -68,11 +68,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def nullable(schema: StructType) -> StructType:
+    """A copy of ``schema`` with every field nullable. Parquet marks every
+    column nullable; the declared nullability is a promise of the data, not
+    something a reader can enforce."""
+    return StructType([StructField(f.name, f.dataType, True) for f in schema])
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    # Parquet marks every column nullable; the declared nullability is a
-    # promise of the data, so read with a nullable copy of the schema.
-    nullable = StructType([StructField(f.name, f.dataType, True) for f in schema])
-    return spark.read.schema(nullable).parquet(path)
+    return spark.read.schema(nullable(schema)).parquet(path)
 
 
 def read_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
