@@ -49,6 +49,10 @@ DEFAULT_MAX_BINS = 128
 # Candidates fitted concurrently during tuning; each fit is a Spark job.
 DEFAULT_PARALLELISM = 4
 
+# Memory for split statistics per tree-growing pass. A larger budget grows
+# more nodes per pass over the data, so deep forests need fewer passes.
+DEFAULT_STATS_MEMORY_MB = 1024
+
 
 @dataclass(frozen=True)
 class ForestSetting:
@@ -80,6 +84,11 @@ def forest_pipeline(
     Every feature is considered at each split, each tree grows on a
     bootstrap sample and splits by variance (squared error). NULL features
     are kept as NaN so a bad row never fails a job; callers mask such rows.
+
+    Each row's current node is cached on the executors instead of the trees
+    being shipped to every task on every pass, which makes deep trees several
+    times faster; the cache is checkpointed every ten passes (to the session's
+    checkpoint folder) so a lost executor does not replay the whole fit.
     """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(
@@ -94,6 +103,9 @@ def forest_pipeline(
         impurity="variance",
         maxBins=max_bins,
         seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=10,
+        maxMemoryInMB=DEFAULT_STATS_MEMORY_MB,
     )
     return Pipeline(stages=[assembler, forest])
 
