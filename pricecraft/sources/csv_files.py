@@ -185,9 +185,9 @@ def read_price_csv(spark: SparkSession, root: str, prefix: str = "") -> DataFram
 
 def stage_symbol_csv(meta: DataFrame, path: str) -> None:
     """Write the listing metadata as one CSV file (in folder ``path``) with
-    the listing file's header names. Blanks at either end are kept, quotes
-    are doubled, and NULL is written as an empty field while empty text is
-    quoted, so both read back as they were."""
+    the listing file's header names. Blanks at either end are kept and
+    quotes are doubled. NULL is written as an empty field, which is also how
+    the reader sees empty text, so empty text reads back as NULL."""
     (
         meta.select(*[F.col(c).alias(h) for h, c in SYMBOL_CSV_COLUMNS])
         .coalesce(1)
