@@ -167,43 +167,40 @@ def cross_validate(
 
     ``folded`` has a ``fold`` column. For each fold, each candidate is fitted
     on the other folds and scored by R-squared on the held-out one. The rows
-    are persisted once for the whole search (spilling to disk if needed) and
-    candidates of a fold are fitted concurrently. Returns one row per
-    (candidate, fold), with the unlimited depth shown as the engine's cap.
+    are persisted once for the whole search (spilling to disk if needed).
+    All (candidate, fold) fits go to one pool of ``parallelism`` concurrent
+    Spark jobs, largest forests first, so no fold waits for the slowest fit
+    of another. Returns one row per (candidate, fold), with the unlimited
+    depth shown as the engine's cap.
     """
     spark = folded.sparkSession
     data = _labelled(folded).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sizes = {r["fold"]: r["n"] for r in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
         total = sum(sizes.values())
-        rows = []
-        for fold in sorted(sizes):
-            train = data.where(F.col("fold") != fold)
-            test = data.where(F.col("fold") == fold)
-
-            def score(item, train=train, test=test):
-                order, setting = item
-                model = forest_pipeline(setting, seed, max_bins).fit(train)
-                r2 = regression_metrics(model.transform(test)).first()["r2"]
-                return order, setting, r2
-
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                for order, setting, r2 in pool.map(score, enumerate(candidates)):
-                    rows.append(
-                        (
-                            order,
-                            setting.num_trees,
-                            setting.min_leaf,
-                            setting.engine_depth,
-                            int(fold),
-                            total - sizes[fold],
-                            sizes[fold],
-                            r2,
-                        )
-                    )
+
+        def score(task):
+            order, setting, fold = task
+            fitted = forest_pipeline(setting, seed, max_bins).fit(data.where(F.col("fold") != fold))
+            r2 = regression_metrics(fitted.transform(data.where(F.col("fold") == fold))).first()["r2"]
+            return (
+                order,
+                setting.num_trees,
+                setting.min_leaf,
+                setting.engine_depth,
+                int(fold),
+                total - sizes[fold],
+                sizes[fold],
+                r2,
+            )
+
+        tasks = [(order, setting, fold) for order, setting in enumerate(candidates) for fold in sorted(sizes)]
+        tasks.sort(key=lambda t: t[1].num_trees * t[1].engine_depth, reverse=True)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(score, tasks))
     finally:
         data.unpersist()
-    return spark.createDataFrame(rows, FOLD_SCORE_SCHEMA)
+    return spark.createDataFrame(sorted(rows, key=lambda r: (r[0], r[4])), FOLD_SCORE_SCHEMA)
 
 
 def pick_best(fold_scores: DataFrame) -> DataFrame:
