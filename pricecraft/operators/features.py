@@ -15,7 +15,10 @@ features are computed over *distinct* bars with a multiplicity ``m``:
    order, collects the up to ``n - 1`` preceding distinct bars (with their
    multiplicities) as a bounded array. A symbol's distinct bars are bounded
    by its trading calendar and the versions of each day, not by copies.
-3. For the ``k``-th copy of a bar (``k = 1 .. n``) the frame is the last
+3. A row whose frame holds no repeated bar (the common case) takes its
+   features straight from window aggregates over the same frame: a
+   decimal sum of volumes and the sorted frame prices.
+   For the ``k``-th copy of a bar (``k = 1 .. n``) the frame is the last
    ``n - k`` preceding values plus ``k`` copies of itself; copies past the
    ``n``-th all see ``n`` copies of themselves. Built-in array functions
    compute the exact mean (decimal sum) and the middle values of the sorted
@@ -104,34 +107,49 @@ def rolling_features(
     )
 
     distinct = dated.groupBy(*columns).agg(F.count(F.lit(1)).alias("_m"))
+    vol = F.col("volume").cast(_SUM_TYPE)
     if n > 1:
-        w = symbol_window(distinct).rowsBetween(-(n - 1), -1)
-        prev = F.collect_list(
-            F.struct(F.col("volume").cast(_SUM_TYPE).alias("v"), F.col("adj_close").alias("a"), F.col("_m").alias("m"))
-        ).over(w)
-        keep = F.lit(n - 1)
-
-        def repeated(field: str) -> Column:
-            return _tail(
-                F.flatten(
-                    F.transform(
-                        prev,
-                        lambda x: F.array_repeat(x[field], F.least(x["m"], keep).cast("int")),
-                    )
-                ),
-                n - 1,
-            )
-
-        windowed = distinct.withColumns({"_pv": repeated("v"), "_pa": repeated("a")})
+        before = symbol_window(distinct).rowsBetween(-(n - 1), -1)
+        prev = F.collect_list(F.struct(vol.alias("v"), F.col("adj_close").alias("a"), F.col("_m").alias("m"))).over(before)
     else:
-        empty_vol = F.array().cast(f"array<{_SUM_TYPE}>")
-        windowed = distinct.withColumns({"_pv": empty_vol, "_pa": F.array().cast("array<double>")})
+        prev = F.array().cast(f"array<struct<v:{_SUM_TYPE},a:double,m:bigint>>")
+    frame = symbol_window(distinct).rowsBetween(-(n - 1), 0)
+    windowed = distinct.withColumns(
+        {
+            "_prev": prev,
+            "_rows": F.count(F.lit(1)).over(frame),
+            "_copies": F.sum("_m").over(frame),
+            "_vsum": F.sum(vol).over(frame),
+            "_nvol": F.count("volume").over(frame),
+            "_nadj": F.count("adj_close").over(frame),
+        }
+    )
+
+    # Fast path: no bar in the frame is repeated, so the frame is the last n
+    # distinct bars and the window aggregates give the features directly.
+    no_copies = F.col("_copies") == F.col("_rows")
+    complete = F.col("_rows") == F.lit(n)
+    fast_mean = F.when(complete & (F.col("_nvol") == n), F.col("_vsum").cast("double") / F.lit(float(n)))
+    ordered = F.array_sort(F.concat(F.transform(F.col("_prev"), lambda x: x["a"]), F.array(F.col("adj_close"))))
+    middle = (F.element_at(ordered, (n - 1) // 2 + 1) + F.element_at(ordered, n // 2 + 1)) / 2
+    fast_median = F.when(complete & (F.col("_nadj") == n), middle)
+    fast = F.array(F.struct(fast_mean.alias("mean"), fast_median.alias("median")))
+
+    # Frames holding copies: expand the earlier bars by their multiplicity.
+    keep = F.lit(max(n - 1, 0))
+
+    def repeated(field: str) -> Column:
+        expanded = F.flatten(
+            F.transform(F.col("_prev"), lambda x: F.array_repeat(x[field], F.least(x["m"], keep).cast("int")))
+        )
+        return F.when(~no_copies, _tail(expanded, n - 1))
+
+    windowed = windowed.withColumns({"_pv": repeated("v"), "_pa": repeated("a")})
 
     # Copies past the n-th see only themselves; when there are more than
     # split_rows of them they are expanded by the split branch below.
     tail_copies = F.col("_m") - F.lit(n - 1)
     last_k = F.when(tail_copies > F.lit(split_rows), F.lit(n - 1)).otherwise(F.lit(n))
-    vol = F.col("volume").cast(_SUM_TYPE)
 
     def entry(k: Column) -> Column:
         mean, median = _frame_features(F.col("_pv"), F.col("_pa"), vol, F.col("adj_close"), k, n)
@@ -140,8 +158,9 @@ def rolling_features(
 
     stop = F.least(F.col("_m").cast("int"), last_k.cast("int"))
     ks = F.when(stop >= 1, F.sequence(F.lit(1), stop)).otherwise(F.array().cast("array<int>"))
+    slow = F.flatten(F.transform(ks, entry))
     near = (
-        windowed.withColumn("_f", F.explode(F.flatten(F.transform(ks, entry))))
+        windowed.withColumn("_f", F.explode(F.when(no_copies, fast).otherwise(slow)))
         .withColumns({"vol_moving_avg": F.col("_f.mean"), "adj_close_rolling_med": F.col("_f.median")})
         .select(*columns, *FEATURE_COLUMNS)
     )
