@@ -15,13 +15,6 @@ never leaves a half-written file.
 
 from __future__ import annotations
 
-import csv
-import io
-import math
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -67,58 +60,58 @@ SYMBOL_CSV_COLUMNS = [
 _STAGED_SCHEMA = "src_path string, n_lines long"
 
 
-def _csv_value(value) -> str | None:
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return repr(value)
-    return value
-
-
-def _file_writer(root: str):
-    """A function that writes one file's text under ``root`` atomically."""
-    from pyarrow import fs
-
-    filesystem, base = fs.FileSystem.from_uri(root)
-
-    def write(relative: str, text: str) -> None:
-        target = f"{base}/{relative}"
-        filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-        temporary = f"{target}.{uuid.uuid4().hex}.tmp"
-        with filesystem.open_output_stream(temporary) as out:
-            out.write(text.encode("utf-8"))
-        filesystem.move(temporary, target)
-
-    return write
-
-
 def _price_file_writer(root: str):
+    """The task function that writes price files under ``root``.
+
+    Everything it uses is defined inside it or comes from the standard
+    library, pandas and pyarrow, so Spark ships it to the executors by value
+    and they need no copy of this package.
+    """
     header = [h for h, _ in PRICE_CSV_COLUMNS]
     columns = [c for _, c in PRICE_CSV_COLUMNS]
 
-    def write_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        write = _file_writer(root)
-        current, buffer, count = None, None, 0
+    def write_files(batches):
+        import csv
+        import io
+        import math
+        import uuid
+
+        import pandas as pd
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(root)
+
+        def text(value):
+            if isinstance(value, float):
+                return None if math.isnan(value) else repr(value)
+            return value
+
+        def write(relative, body):
+            # Write under a temporary name and move, so a retried task never
+            # leaves a half-written file.
+            target = f"{base}/{relative}"
+            filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+            temporary = f"{target}.{uuid.uuid4().hex}.tmp"
+            with filesystem.open_output_stream(temporary) as out:
+                out.write(body.encode("utf-8"))
+            filesystem.move(temporary, target)
+
+        current, buffer, writer, count = None, None, None, 0
         written = []
-
-        def flush():
-            if current is not None:
-                write(current, buffer.getvalue())
-                written.append((current, count))
-
         for batch in batches:
             for row in batch.itertuples(index=False):
-                path = row.src_path
-                if path != current:
-                    flush()
-                    current, buffer, count = path, io.StringIO(), 0
-                    csv.writer(buffer, lineterminator="\n").writerow(header)
-                values = [_csv_value(getattr(row, c)) for c in columns]
-                csv.writer(buffer, lineterminator="\n").writerow(values)
+                if row.src_path != current:
+                    if current is not None:
+                        write(current, buffer.getvalue())
+                        written.append((current, count))
+                    current, buffer, count = row.src_path, io.StringIO(), 0
+                    writer = csv.writer(buffer, lineterminator="\n")
+                    writer.writerow(header)
+                writer.writerow([text(getattr(row, c)) for c in columns])
                 count += 1
-        flush()
+        if current is not None:
+            write(current, buffer.getvalue())
+            written.append((current, count))
         yield pd.DataFrame(written, columns=["src_path", "n_lines"])
 
     return write_files
