@@ -198,7 +198,10 @@ def approx_rolling_median(bars: DataFrame, n: int = DEFAULT_WINDOW) -> DataFrame
     """Trailing n-row median of adjusted close by ``percentile_approx`` over a
     row frame: no sorted array per row and no averaging, at the cost of
     returning the lower middle value (within one rank of the exact median).
-    NULL exactly where the exact median is NULL."""
+    NULL exactly where the exact median is NULL. Unlike
+    :func:`rolling_features` it does not collapse repeated bars first, so all
+    rows of a symbol, copies included, are windowed by one task: use it on
+    bars whose copies are few."""
     dated = bars.where(F.col("trade_date").isNotNull())
     w = symbol_window(dated).rowsBetween(-(n - 1), 0)
     full = (F.count(F.lit(1)).over(w) == n) & (F.count("adj_close").over(w) == n)
