@@ -76,6 +76,30 @@ def answer_requests(model: PipelineModel, requests: DataFrame, dedupe: bool = Tr
     return masked.select("request_id", "status", "prediction", reply_json().alias("reply"))
 
 
+# Seconds between sending and arrival after which a request counts as late.
+DEFAULT_LATE_AFTER_SECONDS = 60
+
+
+def request_latency_by_client(requests: DataFrame, late_after_seconds: int = DEFAULT_LATE_AFTER_SECONDS) -> DataFrame:
+    """Per client, over its distinct requests: how many there are, how many
+    lack a send time, how many were sent after they arrived (clock skew), how
+    many arrived more than ``late_after_seconds`` after sending, and the mean
+    and largest delay in seconds over requests with a consistent pair of
+    times. One aggregate, combined map-side, so a client sending a large
+    share of all requests is summed in pieces before the shuffle."""
+    unique = dedupe_requests(requests)
+    delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
+    consistent = F.col("sent_at").isNotNull() & (F.col("sent_at") <= F.col("received_at"))
+    return unique.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(F.when(F.col("sent_at").isNull(), 1)).alias("n_missing_sent_at"),
+        F.count(F.when(F.col("sent_at") > F.col("received_at"), 1)).alias("n_sent_after_arrival"),
+        F.count(F.when(consistent & (delay > F.lit(float(late_after_seconds))), 1)).alias("n_late"),
+        F.avg(F.when(consistent, delay)).alias("mean_delay_seconds"),
+        F.max(F.when(consistent, delay)).alias("max_delay_seconds"),
+    )
+
+
 def score_features(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """The model's volume for rows that already carry both features."""
     return model.transform(rows).select(*rows.columns, "prediction")
@@ -111,3 +135,19 @@ DEDUPE_REQUESTS_SQL = """
 SELECT DISTINCT request_id, client_id, sent_at, received_at, vol_moving_avg, adj_close_rolling_med
 FROM volume_requests
 """
+
+REQUEST_LATENCY_BY_CLIENT_SQL = f"""
+WITH r AS ({DEDUPE_REQUESTS_SQL}),
+d AS (
+  SELECT client_id, sent_at, received_at,
+    CASE WHEN sent_at IS NOT NULL AND sent_at <= received_at
+         THEN (epoch_us(received_at) - epoch_us(sent_at)) / 1000000.0 END AS delay
+  FROM r
+)
+SELECT client_id, count(*) AS n_requests,
+  count(*) FILTER (WHERE sent_at IS NULL) AS n_missing_sent_at,
+  count(*) FILTER (WHERE sent_at > received_at) AS n_sent_after_arrival,
+  count(*) FILTER (WHERE delay > {DEFAULT_LATE_AFTER_SECONDS}) AS n_late,
+  avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds
+FROM d GROUP BY client_id
+"""

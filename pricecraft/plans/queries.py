@@ -275,6 +275,10 @@ def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.dedupe_requests(read_volume_requests(spark, data_dir))
 
 
+def request_latency_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.request_latency_by_client(read_volume_requests(spark, data_dir))
+
+
 def score_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the model, then answer every logged request with the
     model loaded from its saved folder; the replies are written as a table."""

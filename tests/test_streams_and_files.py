@@ -195,3 +195,25 @@ def test_upsert_replaces_only_redelivered_files(spark, scratch):
     assert [(r.trade_date, r.volume, r.security_name) for r in jiuk] == [(datetime.date(2021, 5, 5), 10, "J")]
     others = merged.where(F.col("symbol") != "JIUK#").count()
     assert others == existing.where(F.col("symbol") != "JIUK#").count()
+
+
+def test_request_latency_by_client(spark):
+    t0 = datetime.datetime(2020, 4, 1, 12, 0, 0)
+    s = datetime.timedelta(seconds=1)
+    # Made-up request log: a copy, a missing send time, clock skew and a late request.
+    reqs = spark.createDataFrame(
+        [
+            (1, "a", t0, t0 + 2 * s, "1", "1"),
+            (1, "a", t0, t0 + 2 * s, "1", "1"),
+            (2, "a", None, t0, "1", "1"),
+            (3, "a", t0 + 5 * s, t0, "1", "1"),
+            (4, "a", t0, t0 + 3600 * s, "1", "1"),
+            (5, "b", t0, t0, "1", "1"),
+        ],
+        VOLUME_REQUESTS_SCHEMA,
+    )
+    got = {r.client_id: r for r in scoring.request_latency_by_client(reqs).collect()}
+    a = got["a"]
+    assert (a.n_requests, a.n_missing_sent_at, a.n_sent_after_arrival, a.n_late) == (4, 1, 1, 1)
+    assert a.mean_delay_seconds == pytest.approx((2 + 3600) / 2) and a.max_delay_seconds == 3600
+    assert (got["b"].n_requests, got["b"].n_late, got["b"].max_delay_seconds) == (1, 0, 0)
