@@ -86,7 +86,10 @@ def _frame_features(prev_vol: Column, prev_adj: Column, vol: Column, adj: Column
 
 
 def rolling_features(
-    bars: DataFrame, n: int = DEFAULT_WINDOW, split_rows: int = DEFAULT_SPLIT_ROWS
+    bars: DataFrame,
+    n: int = DEFAULT_WINDOW,
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+    copy_numbers: bool = False,
 ) -> DataFrame:
     """Add ``vol_moving_avg`` and ``adj_close_rolling_med`` to every bar.
 
@@ -97,6 +100,11 @@ def rolling_features(
     for odd ``n``) and is NULL if the frame is short or holds a NULL price.
     Rows without a trade_date get NULL features and are in no frame.
     Every input row and column is kept.
+
+    Identical bars see different frames (the k-th copy's frame holds k
+    copies), so with ``copy_numbers`` a ``copy_no`` column numbers the copies
+    of each bar in order; copies past the n-th share the n-th's features and
+    its number. The last copy of a bar is the one with the largest number.
     """
     if n < 1:
         raise ValueError("window length must be at least 1")
@@ -104,7 +112,7 @@ def rolling_features(
     dated = bars.where(F.col("trade_date").isNotNull())
     undated = bars.where(F.col("trade_date").isNull()).withColumns(
         {c: F.lit(None).cast("double") for c in FEATURE_COLUMNS}
-    )
+    ).withColumn("copy_no", F.lit(1))
 
     distinct = dated.groupBy(*columns).agg(F.count(F.lit(1)).alias("_m"))
     vol = F.col("volume").cast(_SUM_TYPE)
@@ -133,7 +141,7 @@ def rolling_features(
     ordered = F.array_sort(F.concat(F.transform(F.col("_prev"), lambda x: x["a"]), F.array(F.col("adj_close"))))
     middle = (F.element_at(ordered, (n - 1) // 2 + 1) + F.element_at(ordered, n // 2 + 1)) / 2
     fast_median = F.when(complete & (F.col("_nadj") == n), middle)
-    fast = F.array(F.struct(fast_mean.alias("mean"), fast_median.alias("median")))
+    fast = F.array(F.struct(fast_mean.alias("mean"), fast_median.alias("median"), F.lit(1).alias("k")))
 
     # Frames holding copies: expand the earlier bars by their multiplicity.
     keep = F.lit(max(n - 1, 0))
@@ -154,15 +162,21 @@ def rolling_features(
     def entry(k: Column) -> Column:
         mean, median = _frame_features(F.col("_pv"), F.col("_pa"), vol, F.col("adj_close"), k, n)
         reps = F.when(k == F.lit(n), tail_copies).otherwise(F.lit(1)).cast("int")
-        return F.array_repeat(F.struct(mean.alias("mean"), median.alias("median")), reps)
+        return F.array_repeat(F.struct(mean.alias("mean"), median.alias("median"), k.alias("k")), reps)
 
     stop = F.least(F.col("_m").cast("int"), last_k.cast("int"))
     ks = F.when(stop >= 1, F.sequence(F.lit(1), stop)).otherwise(F.array().cast("array<int>"))
     slow = F.flatten(F.transform(ks, entry))
     near = (
         windowed.withColumn("_f", F.explode(F.when(no_copies, fast).otherwise(slow)))
-        .withColumns({"vol_moving_avg": F.col("_f.mean"), "adj_close_rolling_med": F.col("_f.median")})
-        .select(*columns, *FEATURE_COLUMNS)
+        .withColumns(
+            {
+                "vol_moving_avg": F.col("_f.mean"),
+                "adj_close_rolling_med": F.col("_f.median"),
+                "copy_no": F.col("_f.k").cast("int"),
+            }
+        )
+        .select(*columns, *FEATURE_COLUMNS, "copy_no")
     )
 
     # Bars with very many copies: each copy past the n-th has a frame of n
@@ -189,9 +203,11 @@ def rolling_features(
                 "adj_close_rolling_med": F.col("adj_close"),
             }
         )
-        .select(*columns, *FEATURE_COLUMNS)
+        .withColumn("copy_no", F.lit(n))
+        .select(*columns, *FEATURE_COLUMNS, "copy_no")
     )
-    return near.unionByName(spread).unionByName(undated.select(*columns, *FEATURE_COLUMNS))
+    out = [*columns, *FEATURE_COLUMNS] + (["copy_no"] if copy_numbers else [])
+    return near.unionByName(spread).unionByName(undated.select(*columns, *FEATURE_COLUMNS, "copy_no")).select(*out)
 
 
 def approx_rolling_median(bars: DataFrame, n: int = DEFAULT_WINDOW) -> DataFrame:
@@ -222,7 +238,9 @@ def _nulls_last_key(df: DataFrame) -> Column:
 
 def latest_features(features: DataFrame) -> DataFrame:
     """Each symbol's last dated row in the feature order, as the inputs a
-    caller sends to score the next day. An aggregate, not a window, so the
+    caller sends to score the next day. Give it features with ``copy_no``
+    (see :func:`rolling_features`) so that, when the last bar has copies, the
+    last copy's features are taken. An aggregate, not a window, so the
     work is combined map-side and a long history never sits in one task."""
     dated = features.where(F.col("trade_date").isNotNull())
     payload = F.struct("trade_date", "volume", *FEATURE_COLUMNS)
@@ -251,7 +269,8 @@ dated AS (
     count(volume) OVER w AS n_vol,
     count(adj_close) OVER w AS n_adj,
     avg(volume) OVER w AS mean_vol,
-    list_sort(list(adj_close) OVER w) AS prices
+    list_sort(list(adj_close) OVER w) AS prices,
+    row_number() OVER w AS row_pos
   FROM bars WHERE trade_date IS NOT NULL
   WINDOW w AS (PARTITION BY sec_type, symbol
                ORDER BY trade_date, volume, adj_close, open, high, low, close, security_name
@@ -260,19 +279,26 @@ dated AS (
 SELECT sec_type, symbol, security_name, trade_date, open, high, low, close, adj_close, volume,
   CASE WHEN n_frame = {n} AND n_vol = {n} THEN mean_vol END AS vol_moving_avg,
   CASE WHEN n_frame = {n} AND n_adj = {n}
-       THEN (prices[{lo}] + prices[{hi}]) / 2 END AS adj_close_rolling_med
+       THEN (prices[{lo}] + prices[{hi}]) / 2 END AS adj_close_rolling_med{position}
 FROM dated
 UNION ALL
 SELECT sec_type, symbol, security_name, trade_date, open, high, low, close, adj_close, volume,
-  CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)
+  CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE){no_position}
 FROM bars WHERE trade_date IS NULL
 """
 
 
-def rolling_features_sql(bars_sql: str, n: int = DEFAULT_WINDOW) -> str:
-    """DuckDB SQL for :func:`rolling_features` over the bars query ``bars_sql``."""
+def rolling_features_sql(bars_sql: str, n: int = DEFAULT_WINDOW, with_position: bool = False) -> str:
+    """DuckDB SQL for :func:`rolling_features` over the bars query ``bars_sql``;
+    ``with_position`` adds each dated row's position in its symbol's order."""
     return ROLLING_FEATURES_SQL_TEMPLATE.format(
-        bars=bars_sql, n=n, before=n - 1, lo=(n - 1) // 2 + 1, hi=n // 2 + 1
+        bars=bars_sql,
+        n=n,
+        before=n - 1,
+        lo=(n - 1) // 2 + 1,
+        hi=n // 2 + 1,
+        position=", row_pos" if with_position else "",
+        no_position=", CAST(NULL AS BIGINT)" if with_position else "",
     )
 
 
@@ -285,14 +311,12 @@ FROM ({features_sql}) GROUP BY sec_type, symbol
 """
 
 
-def latest_features_sql(features_sql: str) -> str:
-    """DuckDB SQL for :func:`latest_features` over a feature query."""
+def latest_features_sql(bars_sql: str, n: int = DEFAULT_WINDOW) -> str:
+    """DuckDB SQL for :func:`latest_features` over the bars query ``bars_sql``:
+    the row at the last position of each symbol's order."""
     return f"""
 SELECT sec_type, symbol, trade_date, volume, vol_moving_avg, adj_close_rolling_med FROM (
-  SELECT *, row_number() OVER (PARTITION BY sec_type, symbol ORDER BY
-    trade_date DESC NULLS FIRST, volume DESC NULLS FIRST, adj_close DESC NULLS FIRST,
-    open DESC NULLS FIRST, high DESC NULLS FIRST, low DESC NULLS FIRST,
-    close DESC NULLS FIRST, security_name DESC NULLS FIRST) AS from_last
-  FROM ({features_sql}) WHERE trade_date IS NOT NULL
+  SELECT *, row_number() OVER (PARTITION BY sec_type, symbol ORDER BY row_pos DESC) AS from_last
+  FROM ({rolling_features_sql(bars_sql, n, with_position=True)}) WHERE trade_date IS NOT NULL
 ) WHERE from_last = 1
 """

@@ -34,8 +34,10 @@ def _bars(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return ingest.clean_bars(lines, meta, **options)
 
 
-def _features(spark: SparkSession, data_dir: str, n: int = features.DEFAULT_WINDOW, **options) -> DataFrame:
-    return features.rolling_features(_bars(spark, data_dir, **options), n)
+def _features(
+    spark: SparkSession, data_dir: str, n: int = features.DEFAULT_WINDOW, copy_numbers: bool = False, **options
+) -> DataFrame:
+    return features.rolling_features(_bars(spark, data_dir, **options), n, copy_numbers=copy_numbers)
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +158,7 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_symbol_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.latest_features(_features(spark, data_dir))
+    return features.latest_features(_features(spark, data_dir, copy_numbers=True))
 
 
 # Training data.
@@ -294,7 +296,7 @@ def score_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     paths, _ = _fit(spark, data_dir, "score")
     saved = model.load_model(paths.model)
-    latest = features.latest_features(_features(spark, data_dir)).where(
+    latest = features.latest_features(_features(spark, data_dir, copy_numbers=True)).where(
         (F.col("sec_type") == "stocks")
         & F.col("vol_moving_avg").isNotNull()
         & F.col("adj_close_rolling_med").isNotNull()

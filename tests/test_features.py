@@ -155,3 +155,18 @@ def test_approx_median_within_two_ranks(spark):
     for r in approx:
         if r.approx_median is not None:
             assert any(lo <= r.approx_median <= hi for lo, hi in bounds[tuple(r)[:10]])
+
+
+def test_latest_features_take_the_last_copy(spark):
+    start = datetime.date(2020, 1, 1)
+    rows = [
+        ("stocks", "ZZ", "n", start + datetime.timedelta(days=d), 1.0, 1.0, 1.0, 1.0, float(d), 100 * d)
+        for d in range(35)
+    ]
+    rows.append(rows[-1])
+    featured = rolling_features(spark.createDataFrame(rows, SCHEMA), copy_numbers=True)
+    got = latest_features(featured).first()
+    frame = [r[9] for r in rows[-30:]]
+    prices = sorted(r[8] for r in rows[-30:])
+    assert got.vol_moving_avg == pytest.approx(sum(frame) / 30)
+    assert got.adj_close_rolling_med == pytest.approx((prices[14] + prices[15]) / 2)
