@@ -55,6 +55,7 @@ def shared_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: i
         .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
         .where(F.col("documents") >= min_documents)
         .select("h1", "h2", "keeper")
+        .checkpoint()  # a stored side lets the join below split a very common line over tasks
     )
     dropped = lines.join(totals, ["h1", "h2"]).where("doc_id <> keeper")
     words = dropped.groupBy("doc_id", F.shiftright("pos", 6).alias("word")).agg(

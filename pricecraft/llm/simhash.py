@@ -90,6 +90,7 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, max_bits: int = MAX
     lowest = linked.groupBy("component").agg(F.min("first").alias("low"))
     moved = linked.join(lowest, "component").select("fp", "low")
     known = classes.join(moved, "fp", "left").select("fp", F.coalesce("low", "first").alias("component_id"))
-    return marked.join(known, "fp").select(
+    # Stored, so that the join can split a fingerprint that very many copies share over tasks.
+    return marked.join(known.checkpoint(), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
