@@ -31,7 +31,9 @@ SMALLEST_SHARE = 200_000
 QUANTILE = 0.99
 MARGIN = 1.1
 MIN_TRUSTED = 20
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 1_000_000
+# So many trusted ids at most are sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -162,7 +164,7 @@ def perplexities(docs: DataFrame, model: dict[str, tuple[float, float]], order:
         table, out = shared.value, []
         for text in texts:
             words = (text or "").encode().split()
-            if new := set(words) - known.keys():
+            if new := set(words).difference(known):
                 if len(known) + len(new) > MEMORY_WORDS:
                     known.clear()
                     new = set(words)
@@ -187,7 +189,8 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, mar
     trusted documents everything else is.
     """
     trusted = labels.where("quality = 1").select(F.col("doc_id").alias("_id")).distinct()
-    model = train(docs.join(trusted, F.col("doc_id") == F.col("_id"), "left_semi"))
+    side = F.broadcast(trusted) if trusted.count() <= BROADCAST_IDS else trusted
+    model = train(docs.join(side, F.col("doc_id") == F.col("_id"), "left_semi"))
     plain = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
     scored = perplexities(plain, model).select("doc_id", "lang", "perplexity").checkpoint()
     examples = scored.join(trusted, F.col("doc_id") == F.col("_id"), "left_semi").where("perplexity is not null")
@@ -195,6 +198,6 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, mar
     overall = examples.agg(limit).first()[0]
     by_language = examples.groupBy("lang").agg(limit, F.count("*").alias("n")).where(F.col("n") >= MIN_TRUSTED)
     default = F.lit(overall if overall is not None else float("inf")).cast("double")
-    judged = scored.join(by_language.drop("n"), "lang", "left").withColumn("threshold", F.coalesce("threshold", default))
+    judged = scored.join(by_language.drop("n").checkpoint(), "lang", "left").withColumn("threshold", F.coalesce("threshold", default))
     kept = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
     return judged.select("doc_id", "perplexity", "threshold", kept.alias("kept"))
