@@ -30,7 +30,7 @@ STEPS = 80
 MIN_DOCUMENTS = 4
 RATE = 0.5
 # Words a worker remembers the value of; then it starts afresh.
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 1_000_000
 
 
 def subwords(word: bytes) -> list[int]:
@@ -153,17 +153,23 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     """
     values, constant = model
     session = docs.sparkSession.sparkContext.broadcast(values)  # one number for each of BUCKETS
+    table: list[float] = []
     known: dict[bytes, float] = {}
 
+    def value(word: bytes) -> float:
+        grams = subwords(word)
+        return sum(map(table.__getitem__, grams)) / len(grams)
+
     def function(ids: list[int], texts: list[bytes]) -> dict:
-        table, odds = session.value, []
+        table[:] = table or session.value.tolist()
+        odds = []
         for text in texts:
             words = text.split()
-            if new := set(words) - known.keys():
+            if new := set(words).difference(known):
                 if len(known) + len(new) > MEMORY_WORDS:
                     known.clear()
                     new = set(words)
-                known.update((w, float(table[subwords(w)].mean())) for w in new)
+                known.update((w, value(w)) for w in new)
             odds.append(constant + sum(map(known.__getitem__, words)) / max(len(words), 1))
         return {"doc_id": ids, "score": 1 / (1 + np.exp(-np.clip(odds, -500, 500)))}
 
