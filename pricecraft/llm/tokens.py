@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
-# Words a worker remembers; then it starts afresh.
-MEMORY_WORDS = 400_000
+# Words a worker remembers, about 200 bytes each; then it starts afresh.
+MEMORY_WORDS = 1_500_000
 ID_BYTES = 4
 
-WORDS_WITH_BLANKS = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+\Z")
+# A word with the blank before it, or the blanks that no word takes.
+WORDS_WITH_BLANKS = re.compile(rb" ?[^ \t-\r]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
 # White space outside ASCII, which the byte-level split joins with blanks beside it.
 WIDE_BLANKS = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
@@ -39,24 +42,48 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_blanks = keeps_blanks
         self.known: dict[bytes, bytes] = {}
-
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(ID_BYTES, "little") for i in x.ids) for x in found]
+        # Stands between words that are encoded in one call; no word holds it or merges with it.
+        self.mark = "\n" if keeps_blanks else " \x01 "
+        (self.mark_id,) = self._ids(self.mark)
+        odd = [self.mark.strip(" "), *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
+        self.apart = re.compile("|".join(map(re.escape, odd)).encode() + rb"|[ \t-\r]\Z")
+        self.any_apart = re.compile(self.apart.pattern.replace(rb"\Z", rb"\0"))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def plain(self, text: str) -> bytes:
+        """Ids of a text by the tokenizer alone."""
+        return array("I", self._ids(text)).tobytes()
+
+    def _learn(self, words: list[bytes]) -> None:
+        if self.any_apart.search(b"\0".join([*words, b""])):
+            apart = set(filter(self.apart.search, words))
+            self.known.update((w, self.plain(w.decode())) for w in apart)
+            words = [w for w in words if w not in apart]
+        mark = self.mark.encode()
+        ids = np.array(self._ids(b"".join([w + mark for w in words]).decode()), "<u4")
+        data, begin = ids.tobytes(), 0
+        for word, end in zip(words, np.flatnonzero(ids == self.mark_id).tolist()):
+            self.known[word] = data[begin * ID_BYTES : end * ID_BYTES]
+            begin = end + 1
 
     def encode(self, text: bytes) -> bytes:
         if self.keeps_blanks:
             if not text.isascii() and WIDE_BLANKS.search(text.decode()):
-                return self._plain([text.decode()])[0]
+                return self.plain(text.decode())
             words = WORDS_WITH_BLANKS.findall(text)
         else:
             words = text.split()
-        if new := list(set(words) - self.known.keys()):
+        found = list(map(self.known.get, words))
+        if None in found:
+            new = list({w for w, ids in zip(words, found) if ids is None})
             if len(self.known) + len(new) > MEMORY_WORDS:
                 self.known.clear()
                 new = list(set(words))
-            self.known.update(zip(new, self._plain([w.decode() for w in new])))
-        return b"".join(map(self.known.__getitem__, words))
+            self._learn(new)
+            found = map(self.known.__getitem__, words)
+        return b"".join(found)
 
 
 @cache
