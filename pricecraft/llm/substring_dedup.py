@@ -180,12 +180,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     folder = new_run_dir(spark, "contexts")
     map_texts(docs, find, "doc_id long, start long, size long, anchor long, content long").write.parquet(f"{folder}/all")
     found = spark.read.parquet(f"{folder}/all")
-    shared = (
+    anchors = (
         found.groupBy("anchor")
         .agg(F.count("*").alias("uses"), (F.min("content") != F.max("content")).alias("mixed"))
         .where("uses > 1")
     )
-    found.join(shared, "anchor").write.parquet(f"{folder}/shared")
+    # Stored, so that the join can split a very common anchor over tasks.
+    anchors.write.parquet(f"{folder}/anchors")
+    found.join(spark.read.parquet(f"{folder}/anchors"), "anchor").write.parquet(f"{folder}/shared")
     near = spark.read.parquet(f"{folder}/shared")
     same = near.groupBy("anchor", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "size", "uses", "mixed")).alias("one")
