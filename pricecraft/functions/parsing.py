@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 # ASCII decimal text: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent. Full-width digits, thousands separators,
 # hex and words such as NaN or inf do not match.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A day written exactly YYYY-MM-DD; whether it exists is checked by parsing.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Magnitude bound of a 64-bit signed integer.
 _LONG_BOUND = 2.0**63

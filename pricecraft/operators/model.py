@@ -224,9 +224,7 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
-def session_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+def load_model(path: str, session: SparkSession | None = None) -> PipelineModel:
+    """The saved model, loaded in ``session`` if given."""
+    reader = PipelineModel.read()
+    return (reader.session(session) if session else reader).load(path)

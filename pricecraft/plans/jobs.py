@@ -115,8 +115,12 @@ def tune(
     """
     if candidates is None:
         candidates = model.draw_search_candidates(seed=seed)
-    folded = datasets.symbol_folds(tuning_rows, folds)
-    scores = model.cross_validate(folded, candidates, seed, max_bins)
+    # Making folds reads the rows several times.
+    rows = tuning_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        scores = model.cross_validate(datasets.symbol_folds(rows, folds), candidates, seed, max_bins)
+    finally:
+        rows.unpersist()
     return scores, model.pick_best(scores)
 
 

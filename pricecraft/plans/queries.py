@@ -46,7 +46,10 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tuning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     sampled = datasets.sample_symbols(read_symbol_meta(spark, data_dir))
-    return datasets.tuning_sample(_training(spark, data_dir), sampled)
+    # Frames never cross symbols, so the others need no features.
+    bars = _bars(spark, data_dir)
+    own = bars.join(sampled.select("symbol").distinct(), "symbol", "left_semi").select(bars.columns)
+    return datasets.tuning_sample(datasets.training_set(features.rolling_features(own)), sampled)
 
 
 # Ingest and its audits.
@@ -234,7 +237,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     reloaded_path = f"{paths.root}/reloaded"
     fitted.holdout.write.mode("overwrite").parquet(holdout_path)
     fresh = spark.newSession()
-    reloaded = model.load_model(paths.model)
+    reloaded = model.load_model(paths.model, fresh)
     rows = fresh.read.parquet(holdout_path)
     again = reloaded.transform(rows.withColumnRenamed("prediction", "saved_prediction"))
     again.select(

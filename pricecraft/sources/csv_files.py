@@ -193,6 +193,10 @@ def stage_symbol_csv(meta: DataFrame, path: str) -> None:
     )
 
 
+# Cannot occur in a field, so that quoted empty text is not taken for a missing value.
+NO_TEXT = "\0"
+
+
 def read_symbol_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read a listing CSV file, choosing columns by header name.
 
@@ -205,6 +209,7 @@ def read_symbol_csv(spark: SparkSession, path: str, columns: list[str] | None =
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("nullValue", NO_TEXT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -28,6 +28,10 @@ class IngestStreamPaths:
     checkpoints: str
 
 
+# A file that lands with an old modification time is read all the same.
+NO_FILE_EXPIRES = "36500d"
+
+
 def read_landing_lines(
     spark: SparkSession,
     landing_dir: str,
@@ -36,6 +40,7 @@ def read_landing_lines(
 ) -> DataFrame:
     """Price lines as a stream of Parquet files landing in ``landing_dir``."""
     reader = spark.readStream.schema(nullable(PRICE_ROWS_SCHEMA)).option("pathGlobFilter", file_glob)
+    reader = reader.option("maxFileAge", NO_FILE_EXPIRES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)

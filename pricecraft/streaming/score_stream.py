@@ -1,29 +1,27 @@
 """Answer volume prediction requests as they arrive, as a restartable
 Structured Streaming job.
 
-The saved model is loaded once when the job starts. Each micro-batch is one
-narrow stage (parse, assemble, score, format) after the de-duplication of
-requests logged twice. De-duplication keeps request ids in state only until
-the watermark on the server arrival time passes them, so state stays bounded
-by the traffic of one watermark delay rather than growing with every request
-ever seen; a copy that arrives after its id left the state is late by more
-than the delay and is dropped, since its first copy was already answered.
-Replies are appended by the file sink, so a stop and restart neither loses
-nor repeats a reply.
+The saved model is loaded once when the job starts. A request is answered
+however late it lands, and once however often it is logged: each micro-batch
+leaves out the requests that earlier batches answered. Copies of a request
+share their arrival time, so only replies of the arrival days in the batch are
+read for that. Replies are partitioned by arrival day and batch, and a batch
+that is repeated after a failure replaces its own partitions, so a stop and
+restart neither loses nor repeats a reply.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricecraft.operators.scoring import answer_requests
+from pricecraft.operators.scoring import answer_requests, dedupe_requests
 from pricecraft.sources.tables import VOLUME_REQUESTS_SCHEMA, nullable
+from pricecraft.streaming.ingest_stream import NO_FILE_EXPIRES
 
-# How far behind the latest arrival a request may arrive and still be
-# answered (and how long its id is remembered for de-duplication).
-DEFAULT_ARRIVAL_DELAY = "1 day"
+REPLY_SCHEMA = "request_id long, status string, prediction double, reply string, arrival_day date, batch long"
 
 
 def read_request_stream(
@@ -34,19 +32,29 @@ def read_request_stream(
 ) -> DataFrame:
     """Requests as a stream of Parquet files landing in ``landing_dir``."""
     reader = spark.readStream.schema(nullable(VOLUME_REQUESTS_SCHEMA)).option("pathGlobFilter", file_glob)
+    reader = reader.option("maxFileAge", NO_FILE_EXPIRES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
 
 
-def answer_request_stream(
-    model: PipelineModel, requests: DataFrame, arrival_delay: str = DEFAULT_ARRIVAL_DELAY
-) -> DataFrame:
-    """One reply per distinct request id of a streaming ``requests``."""
-    unique = requests.withWatermark("received_at", arrival_delay).dropDuplicatesWithinWatermark(
-        ["request_id"]
-    )
-    return answer_requests(model, unique, dedupe=False)
+def write_replies(model: PipelineModel, requests: DataFrame, batch: int, replies_path: str) -> None:
+    """Answer the requests of one micro-batch that no earlier batch answered.
+
+    The first batch finds no replies yet. Running a batch again gives the
+    same table.
+    """
+    fresh = dedupe_requests(requests).withColumn("arrival_day", F.to_date("received_at"))
+    if batch > 0:
+        days = fresh.select("arrival_day").distinct()
+        answered = requests.sparkSession.read.schema(REPLY_SCHEMA).parquet(replies_path).where(F.col("batch") < batch)
+        known = answered.join(F.broadcast(days), "arrival_day", "left_semi").select("request_id")
+        fresh = fresh.join(known, "request_id", "left_anti")
+    days_of = fresh.select("request_id", "arrival_day")
+    replies = answer_requests(model, fresh, dedupe=False).join(days_of, "request_id").withColumn("batch", F.lit(batch))
+    replies.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "arrival_day", "batch"
+    ).parquet(replies_path)
 
 
 def start_score_stream(
@@ -56,15 +64,10 @@ def start_score_stream(
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    arrival_delay: str = DEFAULT_ARRIVAL_DELAY,
 ) -> StreamingQuery:
-    writer = (
-        answer_request_stream(model, requests, arrival_delay)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", replies_path)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    writer = requests.writeStream.foreachBatch(
+        lambda rows, batch: write_replies(model, rows, batch, replies_path)
+    ).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -86,4 +89,4 @@ def run_score_stream(
     model = PipelineModel.load(model_path)
     requests = read_request_stream(spark, landing_dir, file_glob, max_files_per_trigger)
     start_score_stream(model, requests, replies_path, checkpoint_path).awaitTermination()
-    return spark.read.parquet(replies_path)
+    return spark.read.schema(REPLY_SCHEMA).parquet(replies_path).drop("arrival_day", "batch")

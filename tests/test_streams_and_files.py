@@ -3,6 +3,7 @@ incremental updates equal a full recompute."""
 
 import datetime
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from pricecraft.sources.tables import (
     read_price_rows,
     read_symbol_meta,
 )
-from pricecraft.streaming.ingest_stream import IngestStreamPaths, run_ingest_stream
-from pricecraft.streaming.score_stream import run_score_stream
+from pricecraft.streaming.ingest_stream import IngestStreamPaths, read_landing_lines, run_ingest_stream
+from pricecraft.streaming.score_stream import run_score_stream, write_replies
 
 
 def _multiset(rows):
@@ -146,8 +147,7 @@ def test_symbol_csv_roundtrip(spark, scratch):
     )
     csv_files.stage_symbol_csv(full, f"{scratch}/symbols")
     back = csv_files.read_symbol_csv(spark, f"{scratch}/symbols").collect()
-    # CSV has one spelling for empty and missing text, so empty reads back as NULL.
-    assert _multiset(tuple(r) for r in back) == _multiset((s, n or None) for s, n, _ in rows)
+    assert _multiset(tuple(r) for r in back) == _multiset((s, n) for s, n, _ in rows)
 
 
 BARS_SCHEMA = (
@@ -217,3 +217,39 @@ def test_request_latency_by_client(spark):
     assert (a.n_requests, a.n_missing_sent_at, a.n_sent_after_arrival, a.n_late) == (4, 1, 1, 1)
     assert a.mean_delay_seconds == pytest.approx((2 + 3600) / 2) and a.max_delay_seconds == 3600
     assert (got["b"].n_requests, got["b"].n_late, got["b"].max_delay_seconds) == (1, 0, 0)
+
+
+def test_requests_are_answered_however_late_they_land(spark, scratch):
+    """Made-up requests, a day and more apart, the oldest one landing last."""
+
+    class Echo:
+        def transform(self, rows):
+            return rows.withColumn("prediction", F.lit(1.0))
+
+    def land(*rows):
+        return spark.createDataFrame(
+            [(i, "c", None, datetime.datetime(2020, 4, day), "1", "2\n" if i == 9 else "2") for i, day in rows],
+            VOLUME_REQUESTS_SCHEMA,
+        )
+
+    path = f"{scratch}/replies"
+    write_replies(Echo(), land((1, 20), (1, 20)), 0, path)
+    for _ in range(2):
+        write_replies(Echo(), land((1, 20), (2, 3), (9, 20)), 1, path)
+    replies = spark.read.parquet(path).select("request_id", "status").collect()
+    assert sorted(map(tuple, replies)) == [(1, "ok"), (2, "ok"), (9, "invalid")]  # a line break is no part of a number
+
+
+def test_old_files_are_ingested(spark, scratch):
+    landing = f"{scratch}/landing"
+    for number, age_days in enumerate((0, 30)):
+        row = (f"prices/stocks/A{number}.csv", 1, "2020-01-02", 1.0, 1.0, 1.0, 1.0, 1.0, "5")
+        spark.createDataFrame([row], PRICE_ROWS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        for name in os.listdir(landing):
+            if number and name.endswith(".parquet") and name not in first:
+                os.utime(f"{landing}/{name}", (time.time() - age_days * 86400,) * 2)
+        first = set(os.listdir(landing))
+        lines = read_landing_lines(spark, landing)
+        query = lines.writeStream.format("parquet").option("path", f"{scratch}/out")
+        query.option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start().awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
