@@ -104,7 +104,7 @@ def _repeats(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
 PARTS = "key long, doc_id long, start long, size long, open boolean, data binary"
 
 
-def _parts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterable[pa.RecordBatch], length: int, many: int) -> Iterator[pa.RecordBatch]:
     """Cut the wanted contexts out of texts.
 
     Rows with ``data`` are contexts to compare with others of their ``key``.
@@ -119,7 +119,7 @@ def _parts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Record
             doc_id, text = doc_id.as_py(), text.as_py()
             for w in wanted.as_py():
                 part = text[w["start"] : w["start"] + w["size"]]
-                if w["uses"] <= MANY:
+                if w["uses"] <= many:
                     rows.append((w["anchor"], doc_id, w["start"], w["size"], w["single"], part))
                     continue
                 for at in range(len(part) - length + 1):
@@ -165,7 +165,7 @@ def _settle(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield spans(waiting)
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, many: int = MANY) -> DataFrame:
     """``doc_id``, ``start`` and ``size`` of byte spans covered by strings of
     ``length`` bytes (a multiple of 8, at least 40) that also start elsewhere.
     Spans of a document may overlap."""
@@ -201,13 +201,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .agg(F.collect_list("w").alias("wanted"))
     )
     texts = ids_and_texts(docs).join(wanted, "doc_id")
-    parts = texts.mapInArrow(lambda batches: _parts(batches, length), PARTS)
+    parts = texts.mapInArrow(lambda batches: _parts(batches, length, many), PARTS)
     dealt = parts.repartition(F.coalesce("key", F.xxhash64("doc_id", "start"))).sortWithinPartitions("key")
     settled = dealt.mapInArrow(lambda batches: _settle(batches, length), "doc_id long, start long, size long")
     return whole.union(settled)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, many: int = MANY) -> DataFrame:
     """Documents without the bytes that lie in a repeated string of ``length`` bytes.
 
     ``docs`` has ``doc_id`` (unique, not null) and ``text``; other columns are
@@ -215,9 +215,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     within a document too, so all copies go, not all but one. Returns
     ``doc_id``, ``kept`` (the other bytes, which may start or end inside a
     character), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs). A
-    null text is empty, and texts shorter than ``length`` stay whole.
+    null text is empty, and texts shorter than ``length`` stay whole. The
+    result does not depend on ``many`` (see ``MANY``).
     """
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(
+    spans = repeated_spans(docs, length, many).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("size")).alias("end")))).alias("spans")
     )
 
