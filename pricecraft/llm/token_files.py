@@ -1,10 +1,10 @@
-"""Token id files of bit planes.
+"""Token id files of byte planes.
 
 A file is a Parquet table with one row per block of ``BLOCK_IDS`` ids:
 ``first`` and ``n_ids`` (where the block lies in its shard's stream of ids),
 ``planes`` (one zstandard frame for each plane) and ``docs`` (which documents
 have ids in the block, and where); together these are the index for random
-access. A plane holds one bit of every id in the
+access. A plane holds one byte of every id in the
 block, so the planes above the vocabulary size are all zeros and vanish.
 Being rows of a table, blocks can lie in any store Spark writes to, and a
 task that is lost and repeated leaves no half-written file.
@@ -28,25 +28,22 @@ from pricecraft.llm.tokens import ID_BYTES, word_encoder
 
 BLOCK_IDS = 1 << 18
 END_ID = 2
-ID_BITS = 32
 DOCS = "array<struct<doc_id: long, at: long, skipped: long, n_tokens: long>>"
 SCHEMA = f"shard int, block int, first long, n_ids long, planes array<binary>, docs {DOCS}"
 
 
 def to_planes(ids: np.ndarray) -> list[bytes]:
-    """Compressed bit planes of unsigned 32-bit ids, lowest bit first."""
-    bits = np.unpackbits(ids.astype("<u4").view(np.uint8), bitorder="little").reshape(-1, ID_BITS)
+    """Compressed byte planes of unsigned 32-bit ids, lowest byte first."""
     compressor = zstandard.ZstdCompressor(level=1)
-    planes = np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little")
+    planes = np.ascontiguousarray(ids.astype("<u4").view(np.uint8).reshape(-1, ID_BYTES).T)
     return [compressor.compress(plane.tobytes()) for plane in planes]
 
 
-def from_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
+def from_planes(planes: list[bytes]) -> np.ndarray:
     """The ids that :func:`to_planes` was given."""
     decompressor = zstandard.ZstdDecompressor()
-    rows = np.frombuffer(b"".join(map(decompressor.decompress, planes)), np.uint8).reshape(ID_BITS, -1)
-    bits = np.unpackbits(rows, axis=1, bitorder="little", count=n_ids)
-    return np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").reshape(-1).view("<u4")
+    rows = np.frombuffer(b"".join(map(decompressor.decompress, planes)), np.uint8).reshape(ID_BYTES, -1)
+    return np.ascontiguousarray(rows.T).reshape(-1).view("<u4")
 
 
 def write_token_files(
@@ -119,7 +116,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 shard, _, first, n_ids, planes, docs = (column[row].as_py() for column in batch.columns)
-                ids = from_planes(planes, n_ids)
+                ids = from_planes(planes)
                 out = []
                 for doc, end in zip(docs, [*(d["at"] for d in docs[1:]), n_ids]):
                     part = ids[doc["at"] : end].tobytes()
