@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricecraft.plans.workspace import shared_root
+
 FEATURES = ["vol_moving_avg", "adj_close_rolling_med"]
 LABEL = "volume"
 TRAINING_COLUMNS = ["symbol", "trade_date", LABEL, *FEATURES]
@@ -20,10 +22,6 @@ DEFAULT_SAMPLE_SYMBOLS = 100
 DEFAULT_TEST_FRACTION = 0.2
 DEFAULT_FOLDS = 5
 
-# Distinct symbols up to which the fold table is broadcast to the rows; a
-# larger table is joined by shuffle.
-MAX_BROADCAST_SYMBOLS = 1_000_000
-
 # Resolution of the hash split: a row is a test row when its hash falls in the
 # first test_fraction * _SPLIT_BUCKETS of this many buckets.
 _SPLIT_BUCKETS = 1_000_000
@@ -87,17 +85,26 @@ def symbol_folds(rows: DataFrame, k: int = DEFAULT_FOLDS) -> DataFrame:
 
     The distinct symbols, sorted by code point, are cut unshuffled into ``k``
     contiguous groups whose sizes differ by at most one, larger first; each
-    row takes its symbol's fold. Only the distinct symbols (bounded by the
-    listing, not by the rows) are ranked in one window; the fold table is
-    then joined back to the rows.
+    row takes its symbol's fold. The symbols are sorted over many tasks and
+    checkpointed; a symbol's rank is its place in its own sorted part plus the
+    sizes of the parts before, so only one row per part is ranked in one task.
     """
-    symbols = rows.select("symbol").distinct()
-    n_symbols = symbols.count()
+    shared_root(rows.sparkSession)  # names the checkpoint folder of a local session
+    in_order = rows.select("symbol").distinct().orderBy("symbol")
+    placed = in_order.select(
+        "symbol", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")
+    ).checkpoint()
+    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    n_symbols = parts.agg(F.sum("_n")).first()[0] or 0
     if n_symbols < k:
         raise ValueError(f"{k} folds need at least {k} distinct symbols, found {n_symbols}")
-    folds = symbols.select("symbol", (F.ntile(k).over(Window.orderBy("symbol")) - 1).alias("fold"))
-    if n_symbols <= MAX_BROADCAST_SYMBOLS:
-        folds = F.broadcast(folds)
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    shifts = parts.select("_part", (before - F.col("_first")).alias("_shift"))
+    rank = F.col("_id") + F.col("_shift")
+    size, larger = divmod(n_symbols, k)  # the first ``larger`` folds hold one symbol more
+    in_larger = F.floor(rank / (size + 1))
+    fold = F.when(in_larger < larger, in_larger).otherwise(F.floor((rank - larger) / size)).cast("int")
+    folds = placed.join(shifts, "_part").select("symbol", fold.alias("fold"))
     return rows.join(folds, "symbol").select(*rows.columns, "fold")
 
 

@@ -47,11 +47,12 @@ ENGINE_MAX_DEPTH = 30
 DEFAULT_MAX_BINS = 128
 
 # Candidates fitted concurrently during tuning; each fit is a Spark job.
-DEFAULT_PARALLELISM = 4
+DEFAULT_PARALLELISM = 8
 
-# Memory for split statistics per tree-growing pass. A larger budget grows
-# more nodes per pass over the data, so deep forests need fewer passes.
-DEFAULT_STATS_MEMORY_MB = 1024
+# Rows that are worth a task of their own while a forest grows. Every pass over
+# the data shuffles split statistics from each task, which costs more than the
+# rows themselves when tasks are small.
+ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,6 @@ def forest_pipeline(
         seed=seed,
         cacheNodeIds=True,
         checkpointInterval=10,
-        maxMemoryInMB=DEFAULT_STATS_MEMORY_MB,
     )
     return Pipeline(stages=[assembler, forest])
 
@@ -114,10 +114,16 @@ def _labelled(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LABEL, F.col(LABEL).cast("double"))
 
 
+def _merge_small_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` in at most one partition for every ``ROWS_PER_TASK`` rows."""
+    return rows.coalesce(n_rows // ROWS_PER_TASK + 1)
+
+
 def fit_forest(
     rows: DataFrame, setting: ForestSetting, seed: int = DEFAULT_SEED, max_bins: int = DEFAULT_MAX_BINS
 ) -> PipelineModel:
-    return forest_pipeline(setting, seed, max_bins).fit(_labelled(rows))
+    """Fit on ``rows``, which are counted first, so persist them if they are costly."""
+    return forest_pipeline(setting, seed, max_bins).fit(_merge_small_tasks(_labelled(rows), rows.count()))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -181,7 +187,8 @@ def cross_validate(
 
         def score(task):
             order, setting, fold = task
-            fitted = forest_pipeline(setting, seed, max_bins).fit(data.where(F.col("fold") != fold))
+            others = _merge_small_tasks(data.where(F.col("fold") != fold), total - sizes[fold])
+            fitted = forest_pipeline(setting, seed, max_bins).fit(others)
             r2 = regression_metrics(fitted.transform(data.where(F.col("fold") == fold))).first()["r2"]
             return (
                 order,

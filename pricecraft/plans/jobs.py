@@ -19,7 +19,7 @@ from pricecraft.operators import datasets, model
 from pricecraft.operators.features import DEFAULT_WINDOW, rolling_features
 from pricecraft.operators.ingest import clean_bars, quarantined_lines
 from pricecraft.operators.model import ForestSetting
-from pricecraft.sources.tables import read_price_rows, read_symbol_meta
+from pricecraft.sources.csv_files import read_price_csv, read_symbol_csv
 
 # The setting used to fit a model when no tuning result is given: a mid-size
 # forest from the search space that fits in seconds on a laptop.
@@ -84,14 +84,28 @@ def write_clean_bars(
     quarantined_lines(lines).write.mode("overwrite").parquet(quarantine_path)
 
 
+def ingest_csv_folder(
+    spark: SparkSession, price_root: str, listing_path: str, paths: RunPaths, partitions: int | None = None
+) -> None:
+    """Ingest from files: every price CSV under ``price_root`` (in its
+    ``stocks`` and ``etfs`` folders) and the listing CSV at ``listing_path``."""
+    lines, meta = read_price_csv(spark, price_root, "prices/"), read_symbol_csv(spark, listing_path)
+    write_clean_bars(lines, meta, paths.bars, paths.quarantine, partitions=partitions)
+
+
 def write_feature_table(
-    spark: SparkSession, bars_path: str, features_path: str, n: int = DEFAULT_WINDOW
+    spark: SparkSession,
+    bars_path: str,
+    features_path: str,
+    n: int = DEFAULT_WINDOW,
+    partitions: int | None = None,
 ) -> None:
     """Features: read the bars table, add both rolling features and write the
     feature table partitioned by security type. The window shuffle already
-    groups rows by symbol, so the write needs no further exchange."""
+    groups rows by symbol, so the write needs no further exchange unless
+    ``partitions`` asks for another number of parts."""
     bars = spark.read.parquet(bars_path)
-    _write_by_type(rolling_features(bars, n), features_path)
+    _write_by_type(rolling_features(bars, n), features_path, partitions)
 
 
 def read_training_set(spark: SparkSession, features_path: str) -> DataFrame:
@@ -179,18 +193,18 @@ def run_training_stage(
 
 
 def run_full_refresh(
-    spark: SparkSession,
-    data_dir: str,
+    lines: DataFrame,
+    meta: DataFrame,
     paths: RunPaths,
     n: int = DEFAULT_WINDOW,
     sample_n: int | None = datasets.DEFAULT_SAMPLE_SYMBOLS,
     candidates: list[ForestSetting] | None = None,
     seed: int = datasets.DEFAULT_SEED,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Raw price lines to a saved, evaluated model: ingest, features, tuning
     and training, each stage reading the table the one before wrote."""
-    lines = read_price_rows(spark, data_dir)
-    meta = read_symbol_meta(spark, data_dir)
-    write_clean_bars(lines, meta, paths.bars, paths.quarantine)
-    write_feature_table(spark, paths.bars, paths.features, n)
+    spark = lines.sparkSession
+    write_clean_bars(lines, meta, paths.bars, paths.quarantine, partitions=partitions)
+    write_feature_table(spark, paths.bars, paths.features, n, partitions)
     return run_training_stage(spark, paths.features, meta, paths, sample_n, candidates, seed)

@@ -261,7 +261,7 @@ def run_training_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = jobs.RunPaths(new_run_dir(spark, "refresh"))
-    return jobs.run_full_refresh(spark, data_dir, paths)
+    return jobs.run_full_refresh(*_inputs(spark, data_dir), paths)
 
 
 # Scoring.

@@ -179,6 +179,13 @@ def test_append_new_days_equals_full_recompute_and_is_idempotent(spark, scratch)
     again = incremental.append_new_day_features(spark, path, new)
     assert again.count() == 0
     assert spark.read.parquet(path).count() == bars.count()
+    undated = new.limit(1).withColumn("trade_date", F.lit(None).cast("date"))
+    assert [r.vol_moving_avg for r in incremental.append_new_day_features(spark, path, undated).collect()] == [None]
+    assert incremental.append_new_day_features(spark, path, undated).count() == 0
+    restated = new.limit(1).withColumn("volume", F.col("volume") + 1)
+    with pytest.raises(ValueError, match="1 bars restate"):
+        incremental.append_new_day_features(spark, path, restated)
+    assert spark.read.parquet(path).count() == bars.count() + 1
 
 
 def test_upsert_replaces_only_redelivered_files(spark, scratch):
@@ -186,10 +193,21 @@ def test_upsert_replaces_only_redelivered_files(spark, scratch):
     meta = spark.createDataFrame([("JIUK#", "J")], "symbol string, security_name string")
     jobs.write_clean_bars(lines, meta, f"{scratch}/bars", f"{scratch}/q")
     redelivery = spark.createDataFrame(
-        [("prices/stocks/JIUK#.csv", 1, "2021-05-05", 1.0, 1.0, 1.0, 1.0, 3.0, "10")], PRICE_ROWS_SCHEMA
+        [
+            ("prices/stocks/JIUK#.csv", 1, "2021-05-05", 1.0, 1.0, 1.0, 1.0, 3.0, "10"),
+            ("prices/stocks/JIUK#.csv", 2, "no day", 1.0, 1.0, 1.0, 1.0, 3.0, "10"),
+        ],
+        PRICE_ROWS_SCHEMA,
     )
     existing = spark.read.parquet(f"{scratch}/bars")
-    incremental.upsert_redelivered_files(existing, redelivery, meta, f"{scratch}/merged")
+    rejected = spark.read.parquet(f"{scratch}/q")
+    incremental.upsert_redelivered_files(
+        existing, rejected, redelivery, meta, f"{scratch}/merged", f"{scratch}/merged-q"
+    )
+    quarantine = spark.read.parquet(f"{scratch}/merged-q")
+    own = F.col("src_path") == "prices/stocks/JIUK#.csv"
+    assert [(r.line_no, r.date) for r in quarantine.where(own).collect()] == [(2, "no day")]
+    assert quarantine.where(~own).count() == rejected.where(~own).count()
     merged = spark.read.parquet(f"{scratch}/merged")
     jiuk = merged.where(F.col("symbol") == "JIUK#").collect()
     assert [(r.trade_date, r.volume, r.security_name) for r in jiuk] == [(datetime.date(2021, 5, 5), 10, "J")]
@@ -253,3 +271,28 @@ def test_old_files_are_ingested(spark, scratch):
         query = lines.writeStream.format("parquet").option("path", f"{scratch}/out")
         query.option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start().awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == 2
+
+
+def test_ingest_from_csv_folders_equals_ingest_from_tables(spark, data_root, scratch):
+    lines = read_price_rows(spark, f"{data_root}/sf0.001").dropDuplicates(["src_path", "line_no"])
+    meta = read_symbol_meta(spark, f"{data_root}/sf0.001")
+    csv_files.stage_price_csv(lines, f"file://{scratch}/landing").count()
+    csv_files.stage_symbol_csv(meta, f"{scratch}/listing")
+    paths = jobs.RunPaths(f"{scratch}/run")
+    jobs.ingest_csv_folder(spark, f"{scratch}/landing/prices", f"{scratch}/listing", paths, partitions=3)
+    got = spark.read.parquet(paths.bars).select(*ingest.BAR_COLUMNS)
+    assert _multiset(map(tuple, got.collect())) == _multiset(map(tuple, ingest.clean_bars(lines, meta).collect()))
+    assert spark.read.parquet(paths.quarantine).count() == ingest.quarantined_lines(lines).count()
+
+
+def test_full_refresh_can_be_repeated(spark, data_root, scratch):
+    lines, meta = read_price_rows(spark, f"{data_root}/sf0.01"), read_symbol_meta(spark, f"{data_root}/sf0.01")
+    paths = jobs.RunPaths(scratch)
+    small = [model.ForestSetting(3, 4, 2), model.ForestSetting(3, 4, 3)]
+    runs = []
+    for _ in range(2):
+        metrics = jobs.run_full_refresh(lines, meta, paths, sample_n=None, candidates=small).collect()
+        tables = [spark.read.parquet(p) for p in (paths.bars, paths.features, paths.fold_scores, paths.tuning)]
+        runs.append((metrics[0].n, [t.count() for t in tables]))
+    assert runs[0] == runs[1]
+    assert runs[0][1][2:] == [10, 2]
