@@ -109,6 +109,8 @@ def test_links_find_every_pair(spark):
 def test_word_by_word_ids(texts, name, keeps_blanks):
     encoder = tokens.WordEncoder(tokens.tokenizer_path(name), keeps_blanks)
     odd = ["a \x01 b\x01", "x<|endoftext|> y", "don't  stop", "\n\n a\xa0  b "]
+    # Words that do not part like plain letters: dotted capital I, signs among letters, combining marks.
+    odd += ["İstanbul, ok", "a\xd7b. c\xf7d", "H̱a. ét", "\xc0\xc9$$$ stra\xdfe...", "a.̸b ;;", "it's! A12."]
     for text in [*texts.values(), *odd]:
         assert encoder.encode(text.encode()) == encoder.plain(text)
 
