@@ -1,131 +1,134 @@
 """Quality classifier: how surprising a text is to a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over the characters of
-words, from a word's first character to the mark behind its last. Trusted
-documents are counted word by word, the word counts are dealt by word, spelled
-out into n-grams and summed by n-gram, and every order is joined with the
-counts of its contexts and with the order below. A document's perplexity per
-character is compared with what trusted text in its language shows.
+The model is an interpolated modified Kneser-Ney model over characters. Its
+n-grams run across word ends, so it also notices words that do not follow each
+other in trusted text. Every n-gram of the documents is counted in trusted
+text, rare and unseen ones too, and every order is joined with the counts of
+its contexts and with the order below. The resulting probabilities are joined
+with the documents in shards, and a document's perplexity per character is
+compared with what trusted text in its language shows. Trusted documents are
+scored without the n-grams that only they have, or the model would know them
+better than any other text and the limits would be too low.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecraft.llm.texts import map_texts
+from pricecraft.llm.texts import map_texts, text_groups
 
-ORDER = 4
-START, STOP = "\x02", "\x03"
-# Where the model keeps the probability of a character it never saw.
-UNKNOWN = "\x03\x03"
-MISSING = (float("nan"), 0.0)
-# The rarest n-grams that scoring looks up: one in this many trusted
-# characters. So there are at most ORDER times as many, whatever the corpus.
-SMALLEST_SHARE = 200_000
+ORDER = 5
+# Text whose n-grams are counted at once in a task.
+COUNT_BYTES = 8 << 20
+# Probabilities that a task holds at once; more take further passes over the documents.
+SHARD_GRAMS = 8_000_000
 # Above this quantile of trusted documents in its language, times a margin, a text is rejected.
 QUANTILE = 0.99
 MARGIN = 1.1
 MIN_TRUSTED = 20
-MEMORY_WORDS = 1_000_000
 # So many trusted ids at most are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over all documents, summed within each task first."""
-
-    def function(_: list[int], texts: list[bytes]) -> dict:
-        counts = Counter(w for text in texts for w in text.split())
-        return {"word": [w.decode("utf-8", "replace") for w in counts], "n": list(counts.values())}
-
-    return map_texts(docs, function, "word string, n long", limit=32 << 20).groupBy("word").agg(F.sum("n").alias("n"))
+def spell(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams that end at each character of each text, white space being one blank.
 
+    Returns the characters of all texts, where each n-gram starts in them, a
+    64-bit hash of it, and the number of its text. Blanks before a text stand
+    for its start; a text without words has no n-grams.
+    """
+    words = [text.decode("utf-8", "replace").encode().split() for text in texts]
+    marked = [" " * (ORDER - 1) + b" ".join(w).decode() + " " if w else "" for w in words]
+    characters = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
+    # NumPy drops zeros at the end of strings.
+    characters = np.where(characters == 0, np.uint32(0xFFFD), characters)
+    lengths = np.array([len(m) for m in marked], np.int64)
+    sizes = np.maximum(lengths - ORDER + 1, 0)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    starts = np.arange(len(owner)) + np.repeat(np.cumsum(lengths) - lengths - np.cumsum(sizes) + sizes, sizes)
+    hashes = np.zeros(max(len(characters) - ORDER + 1, 0), np.uint64)
+    for i in range(ORDER):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += characters[i : i + len(hashes)]
+    return characters, starts, hashes[starts].view(np.int64), owner
+
+
+def count_grams(docs: DataFrame) -> DataFrame:
+    """Every n-gram of ``docs``, which has ``text`` and ``source``, a trusted text's own number or else 0.
+
+    Returns ``gram``, its hash ``key``, ``a``, how often trusted texts have
+    it, and the lowest and highest of their sources, ``low`` and ``high``.
+    """
 
-def ngrams(words: DataFrame, order: int = ORDER) -> DataFrame:
-    """Counts of the ``order``-grams of marked words; the first ones of a word are shorter."""
-    marked = F.concat(F.lit(START), "word", F.lit(STOP))
-    ends = F.sequence(F.lit(2), F.char_length("word") + 2)
-    spelled = words.select("n", marked.alias("w"), F.explode(ends).alias("end"))
-    first = F.greatest(F.col("end") - order + 1, F.lit(1))
-    return spelled.groupBy(F.substring("w", first, F.col("end") - first + 1).alias("gram")).agg(F.sum("n").alias("n"))
+    def function(sources: list[int], texts: list[bytes]) -> dict:
+        characters, starts, hashes, owner = spell(texts)
+        codes, keys = pd.factorize(hashes)
+        first = np.zeros(len(keys), np.int64)
+        first[codes[::-1]] = starts[::-1]
+        grams = np.ascontiguousarray(characters[first[:, None] + np.arange(ORDER)]).view(f"<U{ORDER}")[:, 0]
+        source = np.array(sources, np.int64)
+        trusted = source[owner] != 0
+        codes, owner = codes[trusted], owner[trusted]
+        counts = np.bincount(codes, minlength=len(keys))
+        low, high = np.full(len(keys), np.iinfo(np.int64).max), np.full(len(keys), np.iinfo(np.int64).min)
+        np.minimum.at(low, codes, source[owner])
+        np.maximum.at(high, codes, source[owner])
+        low, high = (pa.array(x, mask=counts == 0) for x in (low, high))
+        return {"gram": pa.array(grams, pa.string()), "key": keys, "a": counts, "low": low, "high": high}
+
+    # The source takes the place of the id, which counting does not need.
+    found = map_texts(
+        docs.select(F.col("source").alias("doc_id"), "text"), function,
+        "gram string, key long, a long, low long, high long", limit=COUNT_BYTES,
+    )
+    return found.groupBy("gram", "key").agg(F.sum("a").alias("a"), F.min("low").alias("low"), F.max("high").alias("high"))
 
 
-def counts_by_length(words: DataFrame, order: int = ORDER) -> DataFrame:
-    """``gram``, ``size``, ``raw`` (occurrences) and ``a``, the count that the model uses.
+def train(docs: DataFrame) -> DataFrame:
+    """Fit the model to the trusted texts of ``docs``, which has ``text`` and ``source`` as in ``count_grams``.
 
-    That is ``raw`` for the longest grams and those at the start of a word,
-    else the number of different characters seen before the gram.
+    Returns for every n-gram of all texts its hash ``key`` and ``p``, the log
+    probability of its last character after the others. ``held`` is the same
+    for a trusted text: what no other trusted text has counts as never seen.
     """
-    longest = ngrams(words, order).select("gram", F.char_length("gram").alias("size"), F.col("n").alias("raw"))
-    level = longest.withColumn("a", F.col("raw")).checkpoint()
-    levels = [level]
-    above = level
-    for size in range(order - 1, 0, -1):
-        tail = F.substring("gram", 2, size)
-        above = (
-            above.where(F.col("size") == size + 1)
-            .groupBy(tail.alias("gram"))
-            .agg(F.lit(size).alias("size"), F.sum("raw").alias("raw"), F.count("*").alias("a"))
+    ends = F.min("low").alias("low"), F.max("high").alias("high")
+    levels = [count_grams(docs).checkpoint()]
+    for size in range(ORDER - 1, 0, -1):
+        # Shorter n-grams count the different characters seen before them.
+        tail = F.substring("gram", 2, size).alias("gram")
+        levels.append(levels[-1].groupBy(tail).agg(F.count_if(F.col("a") > 0).alias("a"), *ends).checkpoint())
+    below = None
+    for size, level in enumerate(reversed(levels), 1):
+        seen = {r["a"]: r["n"] for r in level.where("a between 1 and 4").groupBy("a").agg(F.count("*").alias("n")).collect()}
+        one, two, more = _discounts([seen.get(k, 0) for k in (1, 2, 3, 4)])
+        off = F.when(F.col("a") == 0, 0.0).when(F.col("a") == 1, one).when(F.col("a") == 2, two).otherwise(more)
+        cut = level.withColumn("off", off).withColumn("context", F.substring("gram", 1, size - 1))
+        contexts = cut.groupBy("context").agg(
+            F.sum("a").alias("total"), F.sum("off").alias("spare"), (F.min("low") == F.max("high")).alias("lone")
         )
-        levels.append(above)
-        # Word starts of this size come from the first table and extend the next tail down.
-        above = above.unionByName(level.where(F.col("size") == size))
-    out = levels[0]
-    for more in levels[1:]:
-        out = out.unionByName(more)
-    return out.checkpoint()
-
-
-def train(trusted: DataFrame, order: int = ORDER) -> dict[str, tuple[float, float]]:
-    """Fit the model to the texts of ``trusted``.
-
-    Returns per gram the log probability of its last character after the
-    others (NaN: unknown) and the log weight of falling back from it as a
-    context.
-    """
-    counts = counts_by_length(word_counts(trusted), order)
-    seen = {(r["size"], r["a"]): r["n"] for r in counts.where("a <= 4").groupBy("size", "a").agg(F.count("*").alias("n")).collect()}
-    discounts = {size: _discounts([seen.get((size, k), 0) for k in (1, 2, 3, 4)]) for size in range(1, order + 1)}
-    off = F.coalesce(
-        *(
-            F.when((F.col("size") == size) & (F.least("a", F.lit(3)) == k + 1), F.lit(d[k]))
-            for size, d in discounts.items()
-            for k in range(3)
+        here = cut.join(contexts, "context").withColumn("tail", F.substring("gram", 2, size))
+        if below is None:
+            # One more than the known characters, for all that were never seen.
+            rest = F.lit(1 / (level.where("a > 0").count() + 1))
+            here = here.withColumn("q", rest).withColumn("held_q", rest)
+        else:
+            here = here.join(below.select(F.col("gram").alias("tail"), F.col("p").alias("q"), F.col("held").alias("held_q")), "tail")
+        p = F.when(F.col("total") > 0, (F.col("a") - F.col("off") + F.col("spare") * F.col("q")) / F.col("total")).otherwise(F.col("q"))
+        others = (F.col("spare") - F.col("off")) / (F.col("total") - F.col("a")) * F.col("held_q")
+        held = (
+            F.when((F.col("total") == 0) | F.col("lone"), F.col("held_q"))
+            .when(F.col("low") == F.col("high"), others)
+            .otherwise((F.col("a") - F.col("off") + F.col("spare") * F.col("held_q")) / F.col("total"))
         )
-    )
-    cut = counts.withColumn("off", off).withColumn("context", F.substring("gram", F.lit(1), F.col("size") - 1))
-    contexts = cut.groupBy("context").agg(F.sum("a").alias("total"), F.sum("off").alias("spare"), F.sum("raw").alias("uses"))
-    own = cut.join(contexts, "context").select(
-        "gram", "size", "raw", ((F.col("a") - F.col("off")) / F.col("total")).alias("own"),
-        (F.col("spare") / F.col("total")).alias("fallback"),
-    ).checkpoint()
-    characters = max(own.where("size = 1").count(), 1)
-    below = own.where("size = 1").withColumn("p", F.col("own") + F.col("fallback") / (characters + 1)).select("gram", "raw", "p")
-    levels = [below]
-    for size in range(2, order + 1):
-        lower = below.select(F.col("gram").alias("tail"), F.col("p").alias("q"))
-        here = own.where(F.col("size") == size).withColumn("tail", F.substring("gram", 2, size))
-        below = here.join(lower, "tail").select("gram", "raw", (F.col("own") + F.col("fallback") * F.col("q")).alias("p"))
-        levels.append(below)
-    probabilities = levels[0]
-    for more in levels[1:]:
-        probabilities = probabilities.unionByName(more)
-    total = own.where("size = 1").agg(F.sum("raw")).first()[0] or 0
-    often = total / SMALLEST_SHARE
-    # Both sides are bounded: few grams can each be one in SMALLEST_SHARE of all.
-    kept = probabilities.where(F.col("raw") >= often).select("gram", F.log("p").alias("p")).toArrow().to_pydict()
-    falls = contexts.where(F.col("uses") >= often).select("context", F.log(F.col("spare") / F.col("total")).alias("w"))
-    weights = falls.toArrow().to_pydict()
-    model = {gram: (p, 0.0) for gram, p in zip(kept["gram"], kept["p"])}
-    for context, weight in zip(weights["context"], weights["w"]):
-        model[context] = (model.get(context, (float("nan"), 0.0))[0], weight)
-    model[UNKNOWN] = (-float(np.log(max(total, characters) + 1)), 0.0)
-    return model
+        below = here.select("gram", *(["key"] if size == ORDER else []), p.alias("p"), held.alias("held"))
+    return below.select("key", F.log("p").cast("float").alias("p"), F.log("held").cast("float").alias("held")).checkpoint()
 
 
 def _discounts(n: list[int]) -> list[float]:
@@ -136,44 +139,45 @@ def _discounts(n: list[int]) -> list[float]:
     return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3)]
 
 
-def log_probability(model: dict[str, tuple[float, float]], word: str, order: int = ORDER) -> float:
-    """Log probability of a word's characters and its end."""
-    marked, total = START + word + STOP, 0.0
-    for end in range(2, len(marked) + 1):
-        gram = marked[max(0, end - order) : end]
-        while True:
-            p = model.get(gram, MISSING)[0]
-            if p == p:
-                total += p
-                break
-            if len(gram) == 1:
-                total += model[UNKNOWN][0]
-                break
-            total += model.get(gram[:-1], MISSING)[1]
-            gram = gram[1:]
-    return total
-
-
-def perplexities(docs: DataFrame, model: dict[str, tuple[float, float]], order: int = ORDER) -> DataFrame:
-    """``docs`` with ``perplexity`` per character of its text; null if it has no words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    known: dict[bytes, float] = {}
+def perplexities(docs: DataFrame, model: DataFrame, shard_grams: int = SHARD_GRAMS) -> DataFrame:
+    """``doc_id``, ``lang`` and ``perplexity`` per character of each text; null if it has no words.
+
+    Each shard of the model adds its n-grams' part in a pass over ``docs``.
+    """
+    shards = max(-(-model.count() // shard_grams), 1)
+    names = ["doc_id", "lang", F.xxhash64("text").alias("_text")]
+    parts = []
+    for shard in range(shards):
+        mean = _mean_log_probability(model.where(F.pmod("key", F.lit(shards)) == shard))
+        parts.append(docs.select(*names, mean("text", F.col("source") != 0).alias("part")))
+    summed = reduce(DataFrame.union, parts).groupBy("doc_id", "lang", "_text").agg(F.sum("part") / F.count("*") * shards)
+    return summed.toDF("doc_id", "lang", "_text", "mean").select("doc_id", "lang", F.exp(-F.col("mean")).alias("perplexity"))
+
+
+def _mean_log_probability(shard: DataFrame):
+    """A function of texts and whether they are trusted: the log 
+    probabilities that ``shard`` has, summed and divided by the text's characters."""
+    table = shard.toArrow()
+    keys, values = table.column("key").to_numpy(), np.stack([table.column(n).to_numpy() for n in ("p", "held")], axis=1)
+    order = np.argsort(keys)
+    shared = shard.sparkSession.sparkContext.broadcast((keys[order], values[order]))
 
     @F.pandas_udf("double")
-    def perplexity(texts: pd.Series) -> pd.Series:
-        table, out = shared.value, []
-        for text in texts:
-            words = (text or "").encode().split()
-            if new := set(words).difference(known):
-                if len(known) + len(new) > MEMORY_WORDS:
-                    known.clear()
-                    new = set(words)
-                known.update((w, log_probability(table, w.decode(), order)) for w in new)
-            characters = len(b"".join(words).decode()) + len(words)
-            out.append(np.exp(-sum(map(known.__getitem__, words)) / characters) if words else None)
+    def mean(texts: pd.Series, trusted: pd.Series) -> pd.Series:
+        (keys, values), out = shared.value, []
+        column = trusted.to_numpy(np.int64)
+        batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts.fillna(""), pa.string())], ["id", "text"])
+        for rows, group in text_groups(batch):
+            _, _, hashes, owner = spell(group)
+            codes, own = pd.factorize(hashes)
+            at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+            found = np.where((keys[at] == own)[:, None], values[at], 0.0) if len(keys) else np.zeros((len(own), 2))
+            sizes = np.bincount(owner, minlength=len(group))
+            sums = np.bincount(owner, found[codes, column[rows][owner]], len(group))
+            out += [s / n if n else None for s, n in zip(sums.tolist(), sizes.tolist())]
         return pd.Series(out, dtype="float64")
 
-    return docs.withColumn("perplexity", perplexity("text"))
+    return mean
 
 
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
@@ -190,9 +194,11 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, mar
     """
     trusted = labels.where("quality = 1").select(F.col("doc_id").alias("_id")).distinct()
     side = F.broadcast(trusted) if trusted.count() <= BROADCAST_IDS else trusted
-    model = train(docs.join(side, F.col("doc_id") == F.col("_id"), "left_semi"))
     plain = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    scored = perplexities(plain, model).select("doc_id", "lang", "perplexity").checkpoint()
+    flagged = plain.join(side, F.col("doc_id") == F.col("_id"), "left").withColumn(
+        "source", F.when(F.col("_id").isNull(), F.lit(0)).otherwise(F.xxhash64("_id"))
+    )
+    scored = perplexities(flagged, train(flagged)).checkpoint()
     examples = scored.join(trusted, F.col("doc_id") == F.col("_id"), "left_semi").where("perplexity is not null")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold")
     overall = examples.agg(limit).first()[0]

@@ -171,6 +171,15 @@ def test_quality_verdicts(spark, data_root):
     assert rates[1] > 0.97 and rates[0] < 0.2
 
 
+def test_repeated_ordinary_words_are_not_trusted_style(spark, data_root):
+    """The junk texts are made up for this test."""
+    documents = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "labels.parquet"))
+    junk = spark.createDataFrame([(-1, "For " * 300, "en"), (-2, "Der " * 300, "de")], documents.schema)
+    judged = by_id(quality.classify(documents.union(junk), labels).where("doc_id < 0"))
+    assert [judged[key]["kept"] for key in (-1, -2)] == [False, False]
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     """The smaller tables have too few toxic documents to learn from."""
     documents = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
