@@ -37,8 +37,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """A document that was delivered more than once, under the same ``doc_id``, is kept once."""
     groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_BITS)
-    return _only(docs, groups.where("doc_id = component_id"))
+    return _only(docs, groups.where("doc_id = component_id")).dropDuplicates(["doc_id"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

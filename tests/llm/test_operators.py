@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pricecraft.llm import (
     chat,
     decontamination,
@@ -163,6 +164,12 @@ def test_conversations_read_back(spark):
         assert (row["loss_chars"], row["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_documents_delivered_twice_are_kept_once(spark, docs):
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    twice = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.union(docs), "")
+    assert sorted(r["doc_id"] for r in twice.collect()) == sorted(r["doc_id"] for r in kept.collect())
+
+
 def test_quality_verdicts(spark, data_root):
     documents = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "labels.parquet"))
