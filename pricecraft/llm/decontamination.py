@@ -80,6 +80,7 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 class Item:
     item_id: int
     shingles: np.ndarray
+    n_words: int
 
 
 class ItemTable:
@@ -133,7 +134,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. Words are compared without case and
     punctuation at their ends. An item is held if a window of its length
-    shares at least ``similarity`` of the weighted five-word shingles. Items
+    shares at least ``similarity`` of the weighted five-word shingles; an item
+    of fewer words is held if they follow each other in the document. Items
     without words, and null or empty texts, match nothing; a document shorter
     than an item is compared as a whole. Repeated items are reported each
     under its own id. The benchmark is searched for in blocks of
@@ -143,9 +145,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     out = None
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text").toLocalIterator()
     for row in rows:
-        shingles = shingle_hashes(word_hashes(row["text"].encode(), known))
-        if len(shingles):
-            items.append(Item(row["item_id"], shingles))
+        words = word_hashes(row["text"].encode(), known)
+        if len(words):
+            items.append(Item(row["item_id"], shingle_hashes(words), len(words)))
         if len(items) == BLOCK_ITEMS:
             found, items = _search_block(docs, items, similarity), []
             out = found if out is None else out.union(found)
@@ -156,6 +158,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
 
 
 def _search_block(docs: DataFrame, items: list[Item], similarity: float) -> DataFrame:
+    # Items shorter than a shingle, by their number of words and their hash.
+    brief = defaultdict(lambda: defaultdict(list))
+    for item in items:
+        if item.n_words < SHINGLE_WORDS:
+            brief[item.n_words][int(item.shingles[0])].append(item.item_id)
+    brief = {n: dict(same) for n, same in brief.items()}
+    items = [item for item in items if item.n_words >= SHINGLE_WORDS]
     by_size = defaultdict(list)
     for item in items:
         by_size[len(item.shingles)].append(item)
@@ -165,11 +174,11 @@ def _search_block(docs: DataFrame, items: list[Item], similarity: float) -> Data
         for item in same:
             for shingle in item.shingles.tolist():
                 sizes_of[shingle].add(number)
-    lookup = docs.sparkSession.sparkContext.broadcast(dict(sizes_of))
+    lookup = docs.sparkSession.sparkContext.broadcast((dict(sizes_of), brief))
     known = WordHashes()
 
     def function(ids: list[int], texts: list[bytes]) -> dict:
-        tables, shingle_tables = shared.value, lookup.value
+        tables, (shingle_tables, brief) = shared.value, lookup.value
         wanted = np.sort(np.fromiter(shingle_tables, np.uint64, len(shingle_tables)))
         out = {"doc_id": [], "item_id": [], "similarity": []}
         words = [word_hashes(text, known) for text in texts]
@@ -187,6 +196,13 @@ def _search_block(docs: DataFrame, items: list[Item], similarity: float) -> Data
                 out["doc_id"].append(ids[number])
                 out["item_id"].append(item_id)
                 out["similarity"].append(value)
+        for n, same in brief.items():
+            for doc_id, own in zip(ids, words):
+                for shingle in same.keys() & set(shingle_hashes(own, n).tolist() if len(own) >= n else ()):
+                    for item_id in same[shingle]:
+                        out["doc_id"].append(doc_id)
+                        out["item_id"].append(item_id)
+                        out["similarity"].append(1.0)
         return out
 
     return map_texts(docs, function, "doc_id long, item_id long, similarity double")

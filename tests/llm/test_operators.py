@@ -164,6 +164,14 @@ def test_conversations_read_back(spark):
         assert (row["loss_chars"], row["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_benchmark_items_shorter_than_a_shingle(spark):
+    """The texts are made up for this test."""
+    docs = spark.createDataFrame([(1, "one two Three, four five six"), (2, "three one four two"), (3, "two")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "two three four"), (8, "two"), (9, "four two six")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == {(1, 7), (1, 8), (2, 8), (3, 8)}
+
+
 def test_documents_delivered_twice_are_kept_once(spark, docs):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     twice = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.union(docs), "")
