@@ -13,7 +13,6 @@ better than any other text and the limits would be too low.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -25,8 +24,8 @@ from pyspark.sql import functions as F
 from pricecraft.llm.texts import map_texts, text_groups
 
 ORDER = 5
-# Text whose n-grams are counted at once in a task.
-COUNT_BYTES = 8 << 20
+# Text whose n-grams a task spells out at once; they take many times its size.
+SPELL_BYTES = 2 << 20
 # Probabilities that a task holds at once; more take further passes over the documents.
 SHARD_GRAMS = 8_000_000
 # Above this quantile of trusted documents in its language, times a margin, a text is rejected.
@@ -86,7 +85,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
     # The source takes the place of the id, which counting does not need.
     found = map_texts(
         docs.select(F.col("source").alias("doc_id"), "text"), function,
-        "gram string, key long, a long, low long, high long", limit=COUNT_BYTES,
+        "gram string, key long, a long, low long, high long", limit=SPELL_BYTES,
     )
     return found.groupBy("gram", "key").agg(F.sum("a").alias("a"), F.min("low").alias("low"), F.max("high").alias("high"))
 
@@ -167,7 +166,7 @@ def _mean_log_probability(shard: DataFrame):
         (keys, values), out = shared.value, []
         column = trusted.to_numpy(np.int64)
         batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts.fillna(""), pa.string())], ["id", "text"])
-        for rows, group in text_groups(batch):
+        for rows, group in text_groups(batch, SPELL_BYTES):
             _, _, hashes, owner = spell(group)
             codes, own = pd.factorize(hashes)
             at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)

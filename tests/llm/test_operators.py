@@ -195,6 +195,22 @@ def test_repeated_ordinary_words_are_not_trusted_style(spark, data_root):
     assert [judged[key]["kept"] for key in (-1, -2)] == [False, False]
 
 
+def test_quality_model_has_every_ngram(spark, docs):
+    """Rare ones too, and in as many shards as it takes."""
+    marked = docs.withColumn("source", F.when(F.col("doc_id") < 40, F.col("doc_id") + 1).otherwise(0))
+    model = quality.train(marked)
+    grams = set()
+    for row in docs.collect():
+        if words := (row["text"] or "").encode().split():
+            text = " " * (quality.ORDER - 1) + b" ".join(words).decode() + " "
+            grams |= {text[i : i + quality.ORDER] for i in range(len(text) - quality.ORDER + 1)}
+    assert model.count() == len(grams)
+    whole, parts = (by_id(quality.perplexities(marked, model, n)) for n in (len(grams), len(grams) // 2))
+    assert whole.keys() == parts.keys()
+    for key, row in whole.items():
+        assert row["perplexity"] == pytest.approx(parts[key]["perplexity"])
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     """The smaller tables have too few toxic documents to learn from."""
     documents = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
