@@ -140,6 +140,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     than an item is compared as a whole. Repeated items are reported each
     under its own id. The benchmark is searched for in blocks of
     ``BLOCK_ITEMS`` items, each in one pass over the documents.
+    Rows without a ``doc_id`` are left out.
     """
     known, items = WordHashes(), []
     out = None

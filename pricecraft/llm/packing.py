@@ -38,6 +38,7 @@ def token_pieces(
     Each document's ids end with ``end_id``, so a null or empty text is one
     token. Returns per piece ``doc_id``, ``piece``, ``start``, ``length`` and
     ``ids_crc32``.
+    Rows without a ``doc_id`` are left out.
     """
 
     def function(ids: list[int], texts: list[bytes]) -> dict:

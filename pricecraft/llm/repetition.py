@@ -44,6 +44,8 @@ def repetition_rules(
 ) -> DataFrame:
     """Counts on words, symbols, lines and repeats of every document, and whether it is kept.
 
+    Rows without a ``doc_id`` are left out.
+
     The longest common prefixes of a document's sorted word suffixes give its
     maximal repeated word strings. Those of at least ``window`` words are
     joined into ``n_repeat_words`` (words they cover) and

@@ -81,6 +81,7 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, max_bits: int = MAX
     ``component_id``, the smallest ``doc_id`` reachable over links of at most
     ``max_bits`` differing bits. Null, empty and blank texts have fingerprint
     zero and link like any other; an empty table gives an empty result.
+    Rows without a ``doc_id`` are left out.
     """
     marked = fingerprints(docs, n).checkpoint()
     classes = marked.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()

@@ -217,6 +217,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, many: int = MANY) -> D
     character), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs). A
     null text is empty, and texts shorter than ``length`` stay whole. The
     result does not depend on ``many`` (see ``MANY``).
+    Rows without a ``doc_id`` are left out.
     """
     spans = repeated_spans(docs, length, many).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", (F.col("start") + F.col("size")).alias("end")))).alias("spans")

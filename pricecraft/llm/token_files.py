@@ -54,6 +54,7 @@ def write_token_files(
     Every document's ids end with ``end_id``; a null or empty text is that id
     alone. Documents are range-partitioned by id, each partition is one shard
     of the stream, and a document may span several blocks.
+    Rows without a ``doc_id`` are left out.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -150,6 +150,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: toxic is likelier) of every document.
 
     A null, empty or blank text gets the score of a text about which nothing is known.
+    Rows without a ``doc_id`` are left out.
     """
     values, constant = model
     session = docs.sparkSession.sparkContext.broadcast(values)  # one number for each of BUCKETS

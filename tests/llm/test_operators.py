@@ -222,6 +222,24 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert np.mean([a > b for a in toxic for b in clean]) > 0.8
 
 
+def test_rows_without_an_id_are_left_out(spark, scratch):
+    """The texts are made up for this test."""
+    text = "some words that are in a benchmark too " * 9
+    docs = spark.createDataFrame([(1, text), (None, text)], "doc_id long, text string")
+    path = tokens.tokenizer_path("byte_bpe_50k.json")
+    token_files.write_token_files(docs, f"{scratch}/t", path)
+    results = [
+        repetition.repetition_rules(docs),
+        toxicity.score(docs, (np.zeros(toxicity.BUCKETS), 0.0)),
+        decontamination.contaminated(docs, spark.createDataFrame([(5, text)], "item_id long, text string")),
+        simhash.near_duplicates(docs),
+        packing.token_pieces(docs, path),
+        token_files.read_documents(spark, f"{scratch}/t"),
+        substring_dedup.remove_repeats(docs),
+    ]
+    assert [[r["doc_id"] for r in found.collect()] for found in results] == [[1]] * len(results)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert repetition.repetition_rules(none).isEmpty() and simhash.near_duplicates(none).isEmpty()
