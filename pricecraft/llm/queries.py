@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from pricecraft.llm import (
     decontamination,
+    fill_middle,
+    licences,
     line_dedup,
     packing,
     quality,
@@ -18,6 +20,7 @@ from pricecraft.llm import (
     substring_dedup,
     token_files,
     toxicity,
+    vector_codes,
 )
 from pricecraft.llm.tokens import tokenizer_path
 from pricecraft.plans.workspace import new_run_dir
@@ -86,3 +89,39 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that documents hold, one row for each pair."""
     return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding as 16 codes, with the error that this leaves."""
+    integers = vector_codes.integer_vectors(_table(spark, data_dir, "embeddings"))
+    codebooks = vector_codes.fit(integers)
+    folder = new_run_dir(spark, "codes")
+    vector_codes.encode(integers, codebooks).write.parquet(folder)
+    return vector_codes.add_label_errors(spark.read.parquet(folder)).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle, with digests of the result and of the text rebuilt from it."""
+    moved = fill_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.original_text(), 256).alias("restored_sha256"),
+    )
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes, and where it names them."""
+    found = licences.scan_licences(_table(spark, data_dir, "documents"))
+    joined = {name: F.concat_ws(",", name) for name in ("base_labels", "labels")}
+    return found.withColumns(joined).drop("spans")
