@@ -228,7 +228,7 @@ def approx_rolling_median(bars: DataFrame, n: int = DEFAULT_WINDOW) -> DataFrame
     return dated.withColumn("approx_median", approx).unionByName(undated)
 
 
-def _nulls_last_key(df: DataFrame) -> Column:
+def nulls_last_key(df: DataFrame) -> Column:
     """A struct whose ascending order is the row order with NULLs last."""
     parts = []
     for c in order_columns(df):
@@ -245,7 +245,7 @@ def latest_features(features: DataFrame) -> DataFrame:
     dated = features.where(F.col("trade_date").isNotNull())
     payload = F.struct("trade_date", "volume", *FEATURE_COLUMNS)
     base = dated.drop(*FEATURE_COLUMNS)
-    last = dated.groupBy("sec_type", "symbol").agg(F.max_by(payload, _nulls_last_key(base)).alias("_last"))
+    last = dated.groupBy("sec_type", "symbol").agg(F.max_by(payload, nulls_last_key(base)).alias("_last"))
     return last.select("sec_type", "symbol", "_last.*")
 
 

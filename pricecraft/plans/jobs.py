@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecraft.operators import datasets, model
+from pricecraft.operators import datasets, model, restatements
 from pricecraft.operators.features import DEFAULT_WINDOW, rolling_features
 from pricecraft.operators.ingest import clean_bars, quarantined_lines
 from pricecraft.operators.model import ForestSetting
@@ -40,6 +40,10 @@ class RunPaths:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def overruled(self) -> str:
+        return f"{self.root}/overruled"
+
     @property
     def features(self) -> str:
         return f"{self.root}/features"
@@ -93,6 +97,15 @@ def ingest_csv_folder(
     write_clean_bars(lines, meta, paths.bars, paths.quarantine, partitions=partitions)
 
 
+def settle_restated_days(lines: DataFrame, bars_path: str, overruled_path: str) -> None:
+    """Write one bar for each security and day, the last line for it, and every other dated line
+    to a record table, so that each distinct line is in exactly one of the two."""
+    dated = restatements.dated_lines(lines)
+    _write_by_type(restatements.settled_bars(dated), bars_path)
+    settled = lines.sparkSession.read.parquet(bars_path)
+    restatements.overruled_lines(dated, settled).write.mode("overwrite").parquet(overruled_path)
+
+
 def write_feature_table(
     spark: SparkSession,
     bars_path: str,

@@ -10,11 +10,15 @@ wrote, read back.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecraft.operators import audits, datasets, features, ingest, model, scoring
-from pricecraft.plans import jobs
+from pricecraft.operators import audits, datasets, drift, features, forecast, ingest, model, restatements, scoring
+from pricecraft.plans import forecasts, jobs
+from pricecraft.plans.model_registry import ModelRegistry
 from pricecraft.plans.workspace import new_run_dir
 from pricecraft.sources.csv_files import read_price_csv, read_symbol_csv, stage_price_csv, stage_symbol_csv
 from pricecraft.sources.tables import read_price_rows, read_symbol_meta, read_volume_requests
@@ -121,6 +125,13 @@ def clean_price_bars_legacy_symbols(spark: SparkSession, data_dir: str) -> DataF
     return _bars(spark, data_dir, legacy_symbols=True)
 
 
+def settle_restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one bar for each security and day, and beside them the lines they overrule; returns the bars."""
+    paths = jobs.RunPaths(new_run_dir(spark, "settle"))
+    jobs.settle_restated_days(read_price_rows(spark, data_dir), paths.bars, paths.overruled)
+    return spark.read.parquet(paths.bars).select(*restatements.SETTLED_COLUMNS)
+
+
 # Rolling features.
 
 
@@ -192,6 +203,31 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.regression_metrics(_training(spark, data_dir), prediction="vol_moving_avg")
 
 
+# Forecasting.
+
+
+def next_day_volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.next_day_features(_features(spark, data_dir, copy_numbers=True))
+
+
+def volume_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics on the last fifth of the rows, by whole days, of a forest fitted on all earlier ones."""
+    return forecasts.volume_forecast_metrics(next_day_volume_features(spark, data_dir))
+
+
+def promote_retrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a model of the first 60 % of the rows into service, retrain on the first 80 %, and let
+    the better one on the rest serve."""
+    registry = ModelRegistry(spark, new_run_dir(spark, "models"))
+    rows = _training(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first, second = forecast.latest_days_holding(rows, [Fraction(2, 5), Fraction(1, 5)])
+        registry.promote(registry.add(forecasts.fit_before(rows, first), first))
+        return forecasts.promote_retrained_model(registry, rows, second)
+    finally:
+        rows.unpersist()
+
+
 # Tuning and training.
 
 _TUNING_COLUMNS = ["num_trees", "min_leaf", "max_depth", "mean_r2", "is_best"]
@@ -284,6 +320,11 @@ def request_latency_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.request_latency_by_client(read_volume_requests(spark, data_dir))
 
 
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how far the requests' predictors are from the training rows."""
+    return drift.request_feature_drift(read_volume_requests(spark, data_dir), _training(spark, data_dir))
+
+
 def score_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the model, then answer every logged request with the
     model loaded from its saved folder; the replies are written as a table."""
