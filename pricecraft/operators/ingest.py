@@ -215,6 +215,15 @@ LEFT JOIN symbol_meta m ON p.legacy = m.symbol
 WHERE p.date_status <> 'invalid'
 """
 
+# Bars read from CSV files: each line counts once, and no price is NaN.
+CSV_FOLDER_BARS_SQL = f"""
+SELECT p.sec_type, p.symbol, m.security_name, p.trade_date, {
+    ", ".join(f"CASE WHEN NOT isnan(p.{c}) THEN p.{c} END AS {c}" for c in PRICE_COLUMNS)
+}, p.clean_volume AS volume
+FROM (SELECT DISTINCT ON (src_path, line_no) * FROM ({PARSED_LINES_SQL})) p LEFT JOIN symbol_meta m ON p.symbol = m.symbol
+WHERE p.date_status <> 'invalid'
+"""
+
 QUARANTINED_PRICE_LINES_SQL = f"""
 SELECT src_path, line_no, date, 'invalid_date' AS reason
 FROM ({PARSED_LINES_SQL}) WHERE date_status = 'invalid'

@@ -9,6 +9,7 @@ partitioned by security type so that training reads only the stock folder.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -88,13 +89,34 @@ def write_clean_bars(
     quarantined_lines(lines).write.mode("overwrite").parquet(quarantine_path)
 
 
-def ingest_csv_folder(
-    spark: SparkSession, price_root: str, listing_path: str, paths: RunPaths, partitions: int | None = None
+# Files that a folder of price CSV files becomes at most, by security type.
+DEFAULT_FILES = {"stocks": 100, "etfs": 30}
+
+
+def ingest_csv_folders(
+    spark: SparkSession,
+    folders: dict[str, str],
+    listing_path: str,
+    paths: RunPaths,
+    files: dict[str, int] | None = None,
 ) -> None:
-    """Ingest from files: every price CSV under ``price_root`` (in its
-    ``stocks`` and ``etfs`` folders) and the listing CSV at ``listing_path``."""
-    lines, meta = read_price_csv(spark, price_root, "prices/"), read_symbol_csv(spark, listing_path)
-    write_clean_bars(lines, meta, paths.bars, paths.quarantine, partitions=partitions)
+    """Ingest from files: one folder of per-symbol price CSV files for each
+    security type, and the listing CSV at ``listing_path``.
+
+    ``folders`` maps the security types to their folders. Each type's bars are
+    dealt out evenly over at most as many files as ``files`` gives for it (100
+    for stocks and 30 for ETFs by default), whatever the sizes of the price
+    files. Lines with invalid dates go to the quarantine, with file and line
+    number. A rerun replaces both tables.
+    """
+    limits = DEFAULT_FILES | (files or {})
+    meta = read_symbol_csv(spark, listing_path)
+    lines = {kind: read_price_csv(spark, folder, f"{kind}/") for kind, folder in folders.items()}
+    # The types' tasks stay apart in the union, and each writes one file.
+    bars = [clean_bars(rows, meta).repartition(limits[kind]) for kind, rows in lines.items()]
+    _write_by_type(reduce(DataFrame.unionByName, bars), paths.bars)
+    rejected = reduce(DataFrame.unionByName, map(quarantined_lines, lines.values()))
+    rejected.write.mode("overwrite").parquet(paths.quarantine)
 
 
 def settle_restated_days(lines: DataFrame, bars_path: str, overruled_path: str) -> None:

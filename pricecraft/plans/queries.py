@@ -394,3 +394,14 @@ def symbol_meta_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'symbol-csv')}/symbols"
     stage_symbol_csv(read_symbol_meta(spark, data_dir), path)
     return read_symbol_csv(spark, path)
+
+
+def ingest_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the price lines and the listing as CSV files, then ingest these; returns the bars table."""
+    paths = jobs.RunPaths(new_run_dir(spark, "ingest-csv"))
+    landing, listing = f"{paths.root}/landing", f"{paths.root}/listing"
+    stage_price_csv(read_price_rows(spark, data_dir), landing).agg(F.sum("n_lines")).first()
+    stage_symbol_csv(read_symbol_meta(spark, data_dir), listing)
+    folders = {kind: f"{landing}/prices/{kind}" for kind in ("stocks", "etfs")}
+    jobs.ingest_csv_folders(spark, folders, listing, paths)
+    return spark.read.parquet(paths.bars).select(*ingest.BAR_COLUMNS)

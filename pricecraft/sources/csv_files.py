@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pricecraft.operators.ingest import distinct_lines
+from pricecraft.plans.workspace import new_run_dir
 
 # Header of a price file, in file order, and the table column each holds.
 PRICE_CSV_COLUMNS = [
@@ -145,8 +146,73 @@ def _escape(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 
 
+# Spark's readers skip files whose names start with one of these, though a symbol may.
+HIDDEN_NAMES = "[._]*.csv"
+# What the copies of such files are called instead: a character before the name.
+COPY_MARK = "+"
+# Folders between the root and the price files, at most.
+MAX_DEPTH = 2
+
+
+def _hidden_files(spark: SparkSession, root: str) -> list[str]:
+    """Paths, relative to ``root``, of the price files that Spark's readers would skip."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(root)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    base = store.makeQualified(folder).toUri().getPath().rstrip("/")
+    found = []
+    for depth in range(MAX_DEPTH + 1):
+        pattern = "/".join(["*"] * depth + [HIDDEN_NAMES])
+        found += [status.getPath().toUri().getPath() for status in store.globStatus(hadoop.Path(folder, pattern)) or []]
+    return [path.removeprefix(f"{base}/") for path in found]
+
+
+def _file_copier(source: str, target: str):
+    """The task function that copies files from ``source`` to ``target`` under names that Spark reads."""
+    mark = COPY_MARK
+
+    def copy(batches):
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(source)
+        _, copies = fs.FileSystem.from_uri(target)
+        for batch in batches:
+            for path in batch["path"]:
+                folder, _, name = f"/{path}".rpartition("/")
+                filesystem.create_dir(f"{copies}{folder}", recursive=True)
+                filesystem.copy_file(f"{base}/{path}", f"{copies}{folder}/{mark}{name}")
+            yield batch
+
+    return copy
+
+
+def _uri(spark: SparkSession, path: str) -> str:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = store.makeQualified(folder).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
 def read_price_csv(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Read every ``*.csv`` file under ``root`` as price lines.
+    """Read every ``*.csv`` file under ``root``, whatever its name, as price lines.
+
+    See :func:`_read_visible_csv` for the columns. Files whose names start
+    with ``.`` or ``_`` are copied first, by tasks, into a folder of this run,
+    because Spark's readers skip them.
+    """
+    lines = _read_visible_csv(spark, root, prefix)
+    hidden = _hidden_files(spark, root)
+    if not hidden:
+        return lines
+    copies = new_run_dir(spark, "hidden-names")
+    paths = spark.createDataFrame([(path,) for path in hidden], "path string")
+    paths.mapInPandas(_file_copier(_uri(spark, root), _uri(spark, copies)), "path string").count()
+    original = F.regexp_replace("src_path", rf"(^|/)[{COPY_MARK}]([^/]*)$", "$1$2")
+    return lines.unionByName(_read_visible_csv(spark, copies, prefix).withColumn("src_path", original))
+
+
+def _read_visible_csv(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """The price lines of all files under ``root`` that Spark's readers see.
 
     ``src_path`` is ``prefix`` plus the file's path relative to ``root``;
     ``line_no`` is the line's position among the file's data lines, from 1,

@@ -151,7 +151,7 @@ def test_every_line_is_settled_or_overruled_once(spark, scratch):
     lines = []
     for path in ("prices/stocks/A.csv", "old/stocks/A.csv", "prices/etfs/A.csv", "prices/stocks/B#.csv"):
         for line_no in range(1, 40):
-            date = draw.choice(["2020-01-%02d" % draw.randrange(1, 15), None, "2020-02-31"])
+            date = "2020-01-%02d" % draw.randrange(1, 15) if draw.random() < 0.8 else draw.choice([None, "2020-02-31"])
             lines.append((path, line_no, date, draw.choice([None, 1.0]), 2.0, 0.5, 1.5, draw.choice([float("nan"), 3.0]), draw.choice(["7", "x", None])))
     frame = spark.createDataFrame(lines + lines[::3], PRICE_ROWS_SCHEMA).repartition(5)
     jobs.settle_restated_days(frame, f"{scratch}/bars", f"{scratch}/overruled")

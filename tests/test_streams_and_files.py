@@ -131,7 +131,7 @@ def test_reordered_header_is_an_error(spark, scratch):
     os.makedirs(folder)
     with open(f"{folder}/X.csv", "w") as f:
         f.write("Date,Open,High,Low,Close,Volume,Adj Close\n2020-01-02,1,2,0.5,1.5,100,1.2\n")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="CSV header does not conform to the schema"):
         csv_files.read_price_csv(spark, f"{scratch}/landing").collect()
 
 
@@ -275,14 +275,28 @@ def test_old_files_are_ingested(spark, scratch):
 
 def test_ingest_from_csv_folders_equals_ingest_from_tables(spark, data_root, scratch):
     lines = read_price_rows(spark, f"{data_root}/sf0.001").dropDuplicates(["src_path", "line_no"])
+    # Made-up symbols that Spark's readers would skip as hidden files.
+    odd = [(f"prices/{path}", 1, "2020-01-02", 1.0, 2.0, 0.5, 1.5, 1.25, "7") for path in ("stocks/_AB.csv", "etfs/.C+D.csv", "etfs/+E.csv")]
+    lines = lines.union(spark.createDataFrame(odd, PRICE_ROWS_SCHEMA))
     meta = read_symbol_meta(spark, f"{data_root}/sf0.001")
     csv_files.stage_price_csv(lines, f"file://{scratch}/landing").count()
     csv_files.stage_symbol_csv(meta, f"{scratch}/listing")
+    with open(f"{scratch}/landing/prices/stocks/notes.txt", "w") as f:
+        f.write("no prices")
     paths = jobs.RunPaths(f"{scratch}/run")
-    jobs.ingest_csv_folder(spark, f"{scratch}/landing/prices", f"{scratch}/listing", paths, partitions=3)
-    got = spark.read.parquet(paths.bars).select(*ingest.BAR_COLUMNS)
-    assert _multiset(map(tuple, got.collect())) == _multiset(map(tuple, ingest.clean_bars(lines, meta).collect()))
-    assert spark.read.parquet(paths.quarantine).count() == ingest.quarantined_lines(lines).count()
+    folders = {kind: f"{scratch}/landing/prices/{kind}" for kind in ("stocks", "etfs")}
+
+    def files_of(kind):
+        return sum(name.endswith(".parquet") for name in os.listdir(f"{paths.bars}/sec_type={kind}"))
+
+    expected = _multiset(map(tuple, ingest.clean_bars(lines, meta).collect()))
+    rejected = {(r.src_path.removeprefix("prices/"), r.line_no) for r in ingest.quarantined_lines(lines).collect()}
+    for limits, most in (({"stocks": 3, "etfs": 2}, (3, 2)), ({}, (100, 30))):
+        jobs.ingest_csv_folders(spark, folders, f"{scratch}/listing", paths, limits)
+        got = spark.read.parquet(paths.bars).select(*ingest.BAR_COLUMNS)
+        assert _multiset(map(tuple, got.collect())) == expected
+        assert 1 <= files_of("stocks") <= most[0] and 1 <= files_of("etfs") <= most[1]
+        assert {(r.src_path, r.line_no) for r in spark.read.parquet(paths.quarantine).collect()} == rejected
 
 
 def test_full_refresh_can_be_repeated(spark, data_root, scratch):
