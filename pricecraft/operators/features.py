@@ -3,31 +3,20 @@ exact trailing n-row median of adjusted close.
 
 Plan
 ----
-A plain ``Window.partitionBy(sec_type, symbol)`` would send every row of a
-symbol to one task, so a symbol whose file was landed many times over would
-stall the job. Identical bars are interchangeable (they get the same
-features at the same positions only up to which copy is which), so the
-features are computed over *distinct* bars with a multiplicity ``m``:
-
-1. ``groupBy(all columns).count()`` collapses copies; the partial
-   aggregation runs map-side, so heavy repetition shrinks before the shuffle.
-2. One window per symbol over the distinct bars, ordered by the total tie
-   order, collects the up to ``n - 1`` preceding distinct bars (with their
-   multiplicities) as a bounded array. A symbol's distinct bars are bounded
-   by its trading calendar and the versions of each day, not by copies.
-3. A row whose frame holds no repeated bar (the common case) takes its
-   features straight from window aggregates over the same frame: a
-   decimal sum of volumes and the sorted frame prices.
-   For the ``k``-th copy of a bar (``k = 1 .. n``) the frame is the last
-   ``n - k`` preceding values plus ``k`` copies of itself; copies past the
-   ``n``-th all see ``n`` copies of themselves. Built-in array functions
-   compute the exact mean (decimal sum) and the middle values of the sorted
-   frame.
-4. Copies are expanded back. A bar with more than ``split_rows`` trailing
-   copies is expanded in chunks that are spread over tasks, so no task
-   emits an unbounded group.
-
-Everything stays in JVM expressions: no Python UDF and no collect.
+A window by symbol over all rows would send every row of a symbol to one
+task, so a symbol whose file was landed many times over would stall the job.
+Copies of a bar are therefore counted first, which happens before the shuffle:
+
+1. ``groupBy(all columns).count()`` leaves the distinct bars, whose number a
+   trading calendar and the versions of each day bound.
+2. Only the first ``n`` copies of a bar have frames of their own, since from
+   the ``n``-th on a frame holds nothing but copies. So at most ``n`` copies
+   are written out, and one window by symbol gives all features.
+3. Further copies share the features of the ``n``-th. A bar with more than
+   ``split_rows`` of them is written out in groups that are spread over tasks.
+
+Means come from running totals, so a longer window costs no more. Everything
+stays in JVM expressions: no Python UDF and no collect.
 """
 
 from __future__ import annotations
@@ -57,32 +46,38 @@ def order_columns(df: DataFrame) -> list[str]:
     return keys + rest
 
 
-def symbol_window(df: DataFrame) -> Window:
+def symbol_window(df: DataFrame, *further: str) -> Window:
     return Window.partitionBy("sec_type", "symbol").orderBy(
-        *[F.col(c).asc_nulls_last() for c in order_columns(df)]
+        *[F.col(c).asc_nulls_last() for c in [*order_columns(df), *further]]
     )
 
 
-def _tail(arr: Column, n: int) -> Column:
-    """The last ``n`` elements of an array (all of them if it is shorter)."""
-    return F.slice(arr, F.greatest(F.size(arr) - F.lit(n) + 1, F.lit(1)), n)
+def _distinct_bars(bars: DataFrame) -> DataFrame:
+    """Each different bar once, with the number of its copies as ``_n``."""
+    return bars.groupBy(*bars.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def _frame_features(prev_vol: Column, prev_adj: Column, vol: Column, adj: Column, k: Column, n: int):
-    """Mean volume and median adjusted close of the frame seen by the k-th
-    copy of a bar: the last ``n - k`` earlier values and ``k`` copies."""
-    need = F.lit(n) - k
-    have = F.size(prev_vol)
-    start = F.greatest(have - need + 1, F.lit(1))
-    frame_vol = F.concat(F.slice(prev_vol, start, need), F.array_repeat(vol, k))
-    frame_adj = F.concat(F.slice(prev_adj, start, need), F.array_repeat(adj, k))
-    complete = have >= need
-    total = F.aggregate(frame_vol, F.lit(0).cast(_SUM_TYPE), lambda acc, x: acc + x)
-    mean = F.when(complete, total.cast("double") / F.lit(float(n)))
-    ordered = F.array_sort(frame_adj)
-    middle = (F.element_at(ordered, (n - 1) // 2 + 1) + F.element_at(ordered, n // 2 + 1)) / 2
-    median = F.when(complete & ~F.exists(frame_adj, lambda x: x.isNull()), middle)
-    return mean, median
+def _first_copies(distinct: DataFrame, n: int) -> DataFrame:
+    """Up to ``n`` copies of each bar, numbered by ``copy_no``."""
+    return distinct.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(F.col("_n"), F.lit(n)).cast("int"))))
+
+
+def _all_copies(framed: DataFrame, distinct: DataFrame, n: int, split_rows: int, alone: dict[str, Column]) -> DataFrame:
+    """``framed`` with the copies past the ``n``-th written out too.
+
+    ``alone`` are the features in a frame that holds only copies of the bar.
+    """
+    further = F.col("_n") - F.lit(n)
+    few = F.when((F.col("copy_no") == n) & (further <= split_rows), further + 1).otherwise(1)
+    near = framed.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), few.cast("int"))))
+    group = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((further - 1) / F.lit(split_rows))))
+    groups = distinct.where(further > split_rows).withColumn("_group", group).repartition("sec_type", "symbol", "_group")
+    size = F.least(F.lit(split_rows), further - F.col("_group") * split_rows).cast("int")
+    far = groups.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size))).withColumns(
+        {"copy_no": F.lit(n)} | {name: F.when(F.col("trade_date").isNotNull(), value) for name, value in alone.items()}
+    )
+    columns = [c for c in framed.columns if c != "_n"]
+    return near.select(*columns).unionByName(far.select(*columns))
 
 
 def rolling_features(
@@ -108,124 +103,56 @@ def rolling_features(
     """
     if n < 1:
         raise ValueError("window length must be at least 1")
-    columns = bars.columns
-    dated = bars.where(F.col("trade_date").isNotNull())
-    undated = bars.where(F.col("trade_date").isNull()).withColumns(
-        {c: F.lit(None).cast("double") for c in FEATURE_COLUMNS}
-    ).withColumn("copy_no", F.lit(1))
-
-    distinct = dated.groupBy(*columns).agg(F.count(F.lit(1)).alias("_m"))
-    vol = F.col("volume").cast(_SUM_TYPE)
-    if n > 1:
-        before = symbol_window(distinct).rowsBetween(-(n - 1), -1)
-        prev = F.collect_list(F.struct(vol.alias("v"), F.col("adj_close").alias("a"), F.col("_m").alias("m"))).over(before)
-    else:
-        prev = F.array().cast(f"array<struct<v:{_SUM_TYPE},a:double,m:bigint>>")
-    frame = symbol_window(distinct).rowsBetween(-(n - 1), 0)
-    windowed = distinct.withColumns(
+    distinct = _distinct_bars(bars)
+    in_order = symbol_window(bars, "copy_no")
+    so_far, frame = in_order.rowsBetween(Window.unboundedPreceding, 0), in_order.rowsBetween(1 - n, 0)
+    volume = F.col("volume").cast(_SUM_TYPE)
+    running = _first_copies(distinct, n).withColumns(
         {
-            "_prev": prev,
-            "_rows": F.count(F.lit(1)).over(frame),
-            "_copies": F.sum("_m").over(frame),
-            "_vsum": F.sum(vol).over(frame),
-            "_nvol": F.count("volume").over(frame),
-            "_nadj": F.count("adj_close").over(frame),
+            "_rows": F.row_number().over(in_order),
+            "_sum": F.sum(volume).over(so_far),
+            "_known": F.count("volume").over(so_far),
+            "_prices": F.collect_list("adj_close").over(frame),
         }
     )
-
-    # Fast path: no bar in the frame is repeated, so the frame is the last n
-    # distinct bars and the window aggregates give the features directly.
-    no_copies = F.col("_copies") == F.col("_rows")
-    complete = F.col("_rows") == F.lit(n)
-    fast_mean = F.when(complete & (F.col("_nvol") == n), F.col("_vsum").cast("double") / F.lit(float(n)))
-    ordered = F.array_sort(F.concat(F.transform(F.col("_prev"), lambda x: x["a"]), F.array(F.col("adj_close"))))
+    before = {name: F.coalesce(F.lag(name, n).over(in_order), F.lit(0)) for name in ("_sum", "_known")}
+    running = running.withColumns({f"{name}_before": value for name, value in before.items()})
+
+    full = F.col("trade_date").isNotNull() & (F.col("_rows") >= n)
+    total = F.coalesce("_sum", F.lit(0)) - F.col("_sum_before")
+    mean = F.when(full & (F.col("_known") - F.col("_known_before") == n), total.cast("double") / F.lit(float(n)))
+    # The list leaves out missing prices.
+    ordered = F.sort_array("_prices")
     middle = (F.element_at(ordered, (n - 1) // 2 + 1) + F.element_at(ordered, n // 2 + 1)) / 2
-    fast_median = F.when(complete & (F.col("_nadj") == n), middle)
-    fast = F.array(F.struct(fast_mean.alias("mean"), fast_median.alias("median"), F.lit(1).alias("k")))
-
-    # Frames holding copies: expand the earlier bars by their multiplicity.
-    keep = F.lit(max(n - 1, 0))
-
-    def repeated(field: str) -> Column:
-        expanded = F.flatten(
-            F.transform(F.col("_prev"), lambda x: F.array_repeat(x[field], F.least(x["m"], keep).cast("int")))
-        )
-        return F.when(~no_copies, _tail(expanded, n - 1))
-
-    windowed = windowed.withColumns({"_pv": repeated("v"), "_pa": repeated("a")})
-
-    # Copies past the n-th see only themselves; when there are more than
-    # split_rows of them they are expanded by the split branch below.
-    tail_copies = F.col("_m") - F.lit(n - 1)
-    last_k = F.when(tail_copies > F.lit(split_rows), F.lit(n - 1)).otherwise(F.lit(n))
-
-    def entry(k: Column) -> Column:
-        mean, median = _frame_features(F.col("_pv"), F.col("_pa"), vol, F.col("adj_close"), k, n)
-        reps = F.when(k == F.lit(n), tail_copies).otherwise(F.lit(1)).cast("int")
-        return F.array_repeat(F.struct(mean.alias("mean"), median.alias("median"), k.alias("k")), reps)
-
-    stop = F.least(F.col("_m").cast("int"), last_k.cast("int"))
-    ks = F.when(stop >= 1, F.sequence(F.lit(1), stop)).otherwise(F.array().cast("array<int>"))
-    slow = F.flatten(F.transform(ks, entry))
-    near = (
-        windowed.withColumn("_f", F.explode(F.when(no_copies, fast).otherwise(slow)))
-        .withColumns(
-            {
-                "vol_moving_avg": F.col("_f.mean"),
-                "adj_close_rolling_med": F.col("_f.median"),
-                "copy_no": F.col("_f.k").cast("int"),
-            }
-        )
-        .select(*columns, *FEATURE_COLUMNS, "copy_no")
-    )
+    median = F.when(full & (F.size("_prices") == n), middle)
+    framed = running.withColumns(dict(zip(FEATURE_COLUMNS, (mean, median)))).select(*bars.columns, *FEATURE_COLUMNS, "copy_no", "_n")
+    alone = dict(zip(FEATURE_COLUMNS, (F.col("volume").cast("double"), F.col("adj_close"))))
+    featured = _all_copies(framed, distinct, n, split_rows, alone)
+    return featured if copy_numbers else featured.drop("copy_no")
 
-    # Bars with very many copies: each copy past the n-th has a frame of n
-    # copies of itself, so its features are its own volume and price. The
-    # copies are cut into chunks of split_rows, spread over tasks, then
-    # expanded.
-    heavy = distinct.where(F.col("_m") - F.lit(n - 1) > F.lit(split_rows))
-    chunk = F.col("_chunk")
-    copies = heavy.withColumn("_rest", F.col("_m") - F.lit(n - 1)).withColumn(
-        "_chunk",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_rest") - 1) / F.lit(split_rows)))),
-    )
-    spread = (
-        copies.repartition("sec_type", "symbol", "_chunk")
-        .withColumn(
-            "_one",
-            F.explode(
-                F.array_repeat(F.lit(True), F.least(F.lit(split_rows), F.col("_rest") - chunk * split_rows).cast("int"))
-            ),
-        )
-        .withColumns(
-            {
-                "vol_moving_avg": F.col("volume").cast("double"),
-                "adj_close_rolling_med": F.col("adj_close"),
-            }
-        )
-        .withColumn("copy_no", F.lit(n))
-        .select(*columns, *FEATURE_COLUMNS, "copy_no")
-    )
-    out = [*columns, *FEATURE_COLUMNS] + (["copy_no"] if copy_numbers else [])
-    return near.unionByName(spread).unionByName(undated.select(*columns, *FEATURE_COLUMNS, "copy_no")).select(*out)
 
-
-def approx_rolling_median(bars: DataFrame, n: int = DEFAULT_WINDOW) -> DataFrame:
+def approx_rolling_median(bars: DataFrame, n: int = DEFAULT_WINDOW, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
     """Trailing n-row median of adjusted close by ``percentile_approx`` over a
     row frame: no sorted array per row and no averaging, at the cost of
     returning the lower middle value (within one rank of the exact median).
-    NULL exactly where the exact median is NULL. Unlike
-    :func:`rolling_features` it does not collapse repeated bars first, so all
-    rows of a symbol, copies included, are windowed by one task: use it on
-    bars whose copies are few."""
+    NULL exactly where the exact median is NULL. Copies of a bar are counted
+    first, as for :func:`rolling_features`."""
+    distinct = _distinct_bars(bars)
+    frame = symbol_window(bars, "copy_no").rowsBetween(1 - n, 0)
+    full = F.col("trade_date").isNotNull() & (F.count("adj_close").over(frame) == n)
+    approx = F.when(full, F.percentile_approx("adj_close", 0.5).over(frame))
+    framed = _first_copies(distinct, n).withColumn("approx_median", approx)
+    return _all_copies(framed, distinct, n, split_rows, {"approx_median": F.col("adj_close")}).drop("copy_no")
+
+
+def last_bars(bars: DataFrame, n: int = DEFAULT_WINDOW) -> DataFrame:
+    """The last ``n`` dated rows of each symbol, all that its latest features depend on.
+
+    Every task keeps only its own last rows before the shuffle.
+    """
     dated = bars.where(F.col("trade_date").isNotNull())
-    w = symbol_window(dated).rowsBetween(-(n - 1), 0)
-    full = (F.count(F.lit(1)).over(w) == n) & (F.count("adj_close").over(w) == n)
-    approx = F.when(full, F.percentile_approx("adj_close", 0.5).over(w))
-    undated = bars.where(F.col("trade_date").isNull()).withColumn(
-        "approx_median", F.lit(None).cast("double")
-    )
-    return dated.withColumn("approx_median", approx).unionByName(undated)
+    latest_first = Window.partitionBy("sec_type", "symbol").orderBy(*[F.col(c).desc_nulls_first() for c in order_columns(dated)])
+    return dated.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") <= n).drop("_rank")
 
 
 def nulls_last_key(df: DataFrame) -> Column:

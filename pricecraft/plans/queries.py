@@ -172,7 +172,8 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_symbol_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.latest_features(_features(spark, data_dir, copy_numbers=True))
+    recent = features.last_bars(_bars(spark, data_dir))
+    return features.latest_features(features.rolling_features(recent, copy_numbers=True))
 
 
 # Training data.
@@ -340,7 +341,7 @@ def score_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     paths, _ = _fit(spark, data_dir, "score")
     saved = model.load_model(paths.model)
-    latest = features.latest_features(_features(spark, data_dir, copy_numbers=True)).where(
+    latest = latest_symbol_features(spark, data_dir).where(
         (F.col("sec_type") == "stocks")
         & F.col("vol_moving_avg").isNotNull()
         & F.col("adj_close_rolling_med").isNotNull()
