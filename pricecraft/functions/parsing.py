@@ -7,6 +7,8 @@ ship rows to Python.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,7 +21,10 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Magnitude bound of a 64-bit signed integer.
-_LONG_BOUND = 2.0**63
+_LONG_BOUND = Decimal(2**63)
+_EXACT_TYPE = "decimal(38,18)"
+# The decimal places that such a decimal has no room for, in text without an exponent.
+EXCESS_PLACES = r"^([^.eE]*\.[0-9]{18})[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,13 +44,17 @@ def clean_volume(text: Column | str, missing: int | None = -1) -> Column:
 
     Values that are not ASCII decimals, or whose magnitude is not below 2^63,
     become ``missing`` (the -1 sentinel by default, or NULL with ``None``).
-    Negative values that parse are kept, floored (-2.5 gives -3).
+    Negative values that parse are kept, floored (-2.5 gives -3). The value is
+    taken as a decimal of 18 places, further ones being cut off, so whole
+    numbers beyond the precision of a double stay exact.
     """
-    value = decimal_or_null(text)
-    usable = F.abs(value) < F.lit(_LONG_BOUND)
-    whole = F.floor(value).cast("bigint")
-    fallback = F.lit(missing).cast("bigint")
-    return F.when(usable, whole).otherwise(fallback)
+    t = F.trim(_col(text))
+    rough = decimal_or_null(t)
+    # Values near 0 may have any number of places; their floor is known without them.
+    exact = F.regexp_replace(t, EXCESS_PLACES, "$1").try_cast(_EXACT_TYPE)
+    small = F.abs(rough) < 0.5
+    whole = F.when(small, F.floor(rough)).when(F.abs(exact) < F.lit(_LONG_BOUND), F.floor(exact).cast("bigint"))
+    return F.coalesce(F.when(F.abs(rough) <= F.lit(float(_LONG_BOUND)), whole), F.lit(missing).cast("bigint"))
 
 
 def parse_trade_date(text: Column | str) -> Column:

@@ -37,6 +37,11 @@ BAR_COLUMNS = [
     "volume",
 ]
 
+BARS_SCHEMA = (
+    "sec_type string, symbol string, security_name string, trade_date date, open double, high double, "
+    "low double, close double, adj_close double, volume long"
+)
+
 PRICE_COLUMNS = ["open", "high", "low", "close", "adj_close"]
 
 
@@ -154,7 +159,7 @@ def legacy_symbols(lines: DataFrame) -> DataFrame:
 # independent statement of the rules above.
 
 PARSED_LINES_SQL = r"""
-SELECT *,
+SELECT * EXCLUDE (volume_value),
   regexp_extract(src_path, '([^/]*)/[^/]*$', 1) AS sec_type,
   regexp_replace(regexp_extract(src_path, '[^/]*$', 0), '\.csv$', '') AS symbol,
   CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -163,14 +168,14 @@ SELECT *,
        WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
         AND try_strptime(date, '%Y-%m-%d') IS NOT NULL THEN 'ok'
        ELSE 'invalid' END AS date_status,
-  CASE WHEN regexp_full_match(trim(volume), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-        AND abs(TRY_CAST(trim(volume) AS DOUBLE)) < 9223372036854775808.0
-       THEN CAST(floor(TRY_CAST(trim(volume) AS DOUBLE)) AS BIGINT) ELSE -1 END AS clean_volume,
-  CASE WHEN regexp_full_match(trim(volume), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-        AND abs(TRY_CAST(trim(volume) AS DOUBLE)) < 9223372036854775808.0
-       THEN CAST(floor(TRY_CAST(trim(volume) AS DOUBLE)) AS BIGINT) END AS volume_or_null,
+  CASE WHEN abs(volume_value) < 9223372036854775808 THEN CAST(floor(volume_value) AS BIGINT) ELSE -1 END AS clean_volume,
+  CASE WHEN abs(volume_value) < 9223372036854775808 THEN CAST(floor(volume_value) AS BIGINT) END AS volume_or_null,
   CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS clean_adj_close
-FROM price_rows
+FROM (
+  SELECT *, CASE WHEN regexp_full_match(trim(volume), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                 THEN TRY_CAST(trim(volume) AS DECIMAL(38,18)) END AS volume_value
+  FROM price_rows
+)
 """
 
 CLEAN_VOLUME_SQL = f"""

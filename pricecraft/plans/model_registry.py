@@ -1,10 +1,9 @@
 """Versions of the volume model, and which of them is in service.
 
-Each version is saved in a folder of its own and never changed. A table lists
-what was put into service, and its last row counts: promoting a version
-appends one file with one row, which either appears whole or not at all. A run
-that fails before that leaves the model in service as it was, and an earlier
-version returns to service by promoting it again.
+Each version is saved in a folder of its own and never changed. A log lists
+what was put into service, and its last entry counts: a run that fails before
+it promotes leaves the model in service as it was, and an earlier version
+returns to service by promoting it again.
 """
 
 from __future__ import annotations
@@ -13,14 +12,12 @@ import datetime
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pricecraft.operators.model import load_model, save_model
-
-_PROMOTIONS_SCHEMA = "number long, version string, trained_before date"
+from pricecraft.plans.change_log import ChangeLog
 
 
 @dataclass(frozen=True)
@@ -33,7 +30,8 @@ class ModelRegistry:
     """The models saved under ``root``. One job at a time may promote."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root.rstrip("/")
+        self.root = root.rstrip("/")
+        self.promotions = ChangeLog(spark, f"{self.root}/promotions", "version string, trained_before date")
 
     def _path(self, version: Version) -> str:
         return f"{self.root}/versions/{version.name}"
@@ -47,23 +45,11 @@ class ModelRegistry:
     def load(self, version: Version) -> PipelineModel:
         return load_model(self._path(version))
 
-    def _last_promotion(self):
-        try:
-            promotions = self.spark.read.schema(_PROMOTIONS_SCHEMA).parquet(f"{self.root}/promotions")
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-        return promotions.orderBy(F.desc("number")).first()
-
     def promote(self, version: Version) -> None:
         """Make ``version`` the one that scoring jobs load from now on."""
-        last = self._last_promotion()
-        row = (last["number"] + 1 if last else 0, version.name, version.trained_before)
-        one_row = self.spark.createDataFrame([row], _PROMOTIONS_SCHEMA).coalesce(1)
-        one_row.write.mode("append").parquet(f"{self.root}/promotions")
+        self.promotions.append([(version.name, version.trained_before)])
 
     def in_service(self) -> Version | None:
         """The version in service, or None before the first promotion."""
-        last = self._last_promotion()
+        last = self.promotions.entries().orderBy(F.desc("number")).first()
         return Version(last["version"], last["trained_before"]) if last else None

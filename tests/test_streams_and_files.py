@@ -191,28 +191,52 @@ def test_append_new_days_equals_full_recompute_and_is_idempotent(spark, scratch)
 def test_upsert_replaces_only_redelivered_files(spark, scratch):
     lines = spark.createDataFrame(ODD_LINES, PRICE_ROWS_SCHEMA)
     meta = spark.createDataFrame([("JIUK#", "J")], "symbol string, security_name string")
-    jobs.write_clean_bars(lines, meta, f"{scratch}/bars", f"{scratch}/q")
-    redelivery = spark.createDataFrame(
-        [
-            ("prices/stocks/JIUK#.csv", 1, "2021-05-05", 1.0, 1.0, 1.0, 1.0, 3.0, "10"),
-            ("prices/stocks/JIUK#.csv", 2, "no day", 1.0, 1.0, 1.0, 1.0, 3.0, "10"),
-        ],
-        PRICE_ROWS_SCHEMA,
-    )
-    existing = spark.read.parquet(f"{scratch}/bars")
-    rejected = spark.read.parquet(f"{scratch}/q")
-    incremental.upsert_redelivered_files(
-        existing, rejected, redelivery, meta, f"{scratch}/merged", f"{scratch}/merged-q"
-    )
-    quarantine = spark.read.parquet(f"{scratch}/merged-q")
-    own = F.col("src_path") == "prices/stocks/JIUK#.csv"
-    assert [(r.line_no, r.date) for r in quarantine.where(own).collect()] == [(2, "no day")]
-    assert quarantine.where(~own).count() == rejected.where(~own).count()
-    merged = spark.read.parquet(f"{scratch}/merged")
-    jiuk = merged.where(F.col("symbol") == "JIUK#").collect()
-    assert [(r.trade_date, r.volume, r.security_name) for r in jiuk] == [(datetime.date(2021, 5, 5), 10, "J")]
-    others = merged.where(F.col("symbol") != "JIUK#").count()
-    assert others == existing.where(F.col("symbol") != "JIUK#").count()
+    bars, rejected = incremental.bars_table(spark, f"{scratch}/bars", 8), incremental.rejected_table(spark, f"{scratch}/q", 8)
+    incremental.upsert_redelivered_files(lines, meta, bars, rejected)
+    assert _multiset(map(tuple, bars.read().collect())) == _multiset(map(tuple, ingest.clean_bars(lines, meta).collect()))
+    others = [r for r in bars.read().collect() if r.symbol != "JIUK#"]
+    folders = bars.folders()
+
+    def deliver(*days):
+        new = [("prices/stocks/JIUK#.csv", i, day, 1.0, 1.0, 1.0, 1.0, 3.0, "10") for i, day in enumerate(days, 1)]
+        incremental.upsert_redelivered_files(spark.createDataFrame(new, PRICE_ROWS_SCHEMA), meta, bars, rejected)
+        left = bars.read().collect()
+        assert _multiset(r for r in left if r.symbol != "JIUK#") == _multiset(others)
+        quarantine = [(r.symbol, r.line_no) for r in rejected.read().collect()]
+        assert ("KVNA W", 5) in quarantine
+        return [(r.trade_date, r.volume, r.security_name) for r in left if r.symbol == "JIUK#"], quarantine
+
+    kept, quarantine = deliver("2021-05-05", "no day")
+    assert kept == [(datetime.date(2021, 5, 5), 10, "J")] and ("JIUK#", 2) in quarantine
+    (own,) = bars.buckets_of(spark.createDataFrame([("stocks", "JIUK#")], "sec_type string, symbol string"))
+    now = bars.folders()
+    assert {k: v for k, v in now.items() if k != own} == {k: v for k, v in folders.items() if k != own}
+    assert now[own] != folders[own]
+    # Nothing of the older versions is left when no line of the new one is valid.
+    assert deliver("no day")[0] == []
+
+
+def test_a_bucketed_table_changes_at_once_or_not_at_all(spark, scratch, monkeypatch):
+    table = incremental.bars_table(spark, f"{scratch}/bars", 4)
+    assert table.read().count() == 0
+    rows = spark.createDataFrame(_bars(5), BARS_SCHEMA)
+    table.replace(rows)
+    before = _multiset(map(tuple, table.read().collect()))
+    assert before == _multiset(map(tuple, rows.collect()))
+    (own,) = table.buckets_of(rows.where("symbol = 'AA'"))
+    with pytest.raises(ValueError, match="not to be replaced"):
+        table.replace(rows.where("symbol = 'AA'"), [(own + 1) % 4])
+
+    def fail(*_):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table.log, "append", fail)
+        with pytest.raises(RuntimeError):
+            table.replace(table.read().limit(1))
+    assert _multiset(map(tuple, table.read().collect())) == before
+    table.replace(table.read().where("trade_date > '2019-12-02'"))
+    assert _multiset(map(tuple, table.read().collect())) == _multiset(map(tuple, rows.where("trade_date > '2019-12-02'").collect()))
 
 
 def test_request_latency_by_client(spark):
