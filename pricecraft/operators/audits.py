@@ -16,6 +16,8 @@ from pricecraft.functions.parsing import (
     date_status,
     nan_to_null,
     parse_trade_date,
+    sec_type_from_path,
+    symbol_from_path,
 )
 from pricecraft.operators.ingest import LEGACY_SYMBOL_FROM_PATH_SQL, PARSED_LINES_SQL, price_files
 
@@ -23,6 +25,11 @@ from pricecraft.operators.ingest import LEGACY_SYMBOL_FROM_PATH_SQL, PARSED_LINE
 DEFAULT_BLOCK_LINES = 1 << 16
 
 
+def _by_security(by_file: DataFrame) -> DataFrame:
+    """Rows of files with the ``sec_type`` and ``symbol`` that their paths give."""
+    return by_file.withColumns({"sec_type": sec_type_from_path("src_path"), "symbol": symbol_from_path("src_path")})
+
+
 def security_names(lines: DataFrame, meta: DataFrame) -> DataFrame:
     """Each priced (sec_type, symbol) with the name of every listing that
     matches its symbol exactly, or one row with a NULL name if none does."""
@@ -35,10 +42,10 @@ def security_names(lines: DataFrame, meta: DataFrame) -> DataFrame:
 def unmatched_price_symbols(lines: DataFrame, meta: DataFrame) -> DataFrame:
     """Priced symbols without listing metadata, with their line counts."""
     per_file = lines.groupBy("src_path").agg(F.count(F.lit(1)).alias("n_lines"))
-    files = price_files(lines).join(per_file, "src_path")
     listed = meta.select("symbol").distinct()
     return (
-        files.join(listed, "symbol", "left_anti")
+        _by_security(per_file)
+        .join(listed, "symbol", "left_anti")
         .groupBy("sec_type", "symbol")
         .agg(F.sum("n_lines").alias("n_lines"))
         .select("sec_type", "symbol", "n_lines")
@@ -86,9 +93,7 @@ def duplicate_trade_days(lines: DataFrame) -> DataFrame:
         .agg(F.sum("copies").alias("n_lines"), F.count(F.lit(1)).alias("n_versions"))
         .where(F.col("n_lines") >= 2)
     )
-    return days.join(price_files(lines), "src_path").select(
-        "sec_type", "symbol", "trade_date", "n_lines", "n_versions"
-    )
+    return _by_security(days).select("sec_type", "symbol", "trade_date", "n_lines", "n_versions")
 
 
 def file_order_violations(
@@ -162,8 +167,7 @@ def ingest_quality_by_symbol(lines: DataFrame, meta: DataFrame) -> DataFrame:
         "n_missing_adj_close",
     ]
     return (
-        price_files(lines)
-        .join(per_file, "src_path")
+        _by_security(per_file)
         .groupBy("sec_type", "symbol")
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
         .join(listed, "symbol", "left")

@@ -36,6 +36,17 @@ VOLUME_CASES = [
     ("１２", -1),
     ("abc", -1),
     ("n/a", -1),
+    # Beyond the precision of a double, and at the limits of 64 bits.
+    ("9007199254740993", 9007199254740993),
+    ("9.007199254740993e15", 9007199254740993),
+    ("9223372036854775807", 9223372036854775807),
+    ("-9223372036854775807.5", -9223372036854775808),
+    ("9223372036854775808", -1),
+    ("-9223372036854775808", -1),
+    ("0.99999999999999999999999", 0),
+    ("10.99999999999999999999999", 10),
+    ("-1e-300", -1),
+    ("1e-300", 0),
 ]
 
 
