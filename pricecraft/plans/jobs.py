@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecraft.operators import datasets, model, restatements
+from pricecraft.operators.calendar import period_bars
 from pricecraft.operators.features import DEFAULT_WINDOW, rolling_features
 from pricecraft.operators.ingest import clean_bars, quarantined_lines
 from pricecraft.operators.model import ForestSetting
@@ -128,6 +129,12 @@ def settle_restated_days(lines: DataFrame, bars_path: str, overruled_path: str)
     restatements.overruled_lines(dated, settled).write.mode("overwrite").parquet(overruled_path)
 
 
+def write_period_bars(lines: DataFrame, path: str) -> None:
+    """Write weekly and monthly bars, partitioned by period; a rerun replaces them."""
+    settled = restatements.settled_bars(restatements.dated_lines(lines))
+    period_bars(settled).write.mode("overwrite").partitionBy("period").parquet(path)
+
+
 def write_feature_table(
     spark: SparkSession,
     bars_path: str,

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecraft.operators import audits, datasets, drift, features, forecast, ingest, model, restatements, scoring
+from pricecraft.operators import audits, calendar, datasets, drift, features, forecast, ingest, model, restatements, scoring
 from pricecraft.plans import forecasts, jobs
 from pricecraft.plans.model_registry import ModelRegistry
 from pricecraft.plans.workspace import new_run_dir
@@ -132,6 +132,17 @@ def settle_restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths.bars).select(*restatements.SETTLED_COLUMNS)
 
 
+def missing_trade_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.missing_trade_days(restatements.dated_lines(read_price_rows(spark, data_dir)))
+
+
+def weekly_and_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bars of whole weeks and months as a table partitioned by period; returns the table."""
+    path = f"{new_run_dir(spark, 'periods')}/bars"
+    jobs.write_period_bars(read_price_rows(spark, data_dir), path)
+    return spark.read.parquet(path).select(*calendar.PERIOD_COLUMNS)
+
+
 # Rolling features.
 
 
@@ -216,6 +227,16 @@ def volume_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.volume_forecast_metrics(next_day_volume_features(spark, data_dir))
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.walk_forward_backtest(next_day_volume_features(spark, data_dir))
+
+
+def unusual_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{new_run_dir(spark, 'alerts')}/rows"
+    next_day_volume_features(spark, data_dir).write.parquet(path)
+    return forecasts.unusual_volume_alerts(spark.read.parquet(path))
+
+
 def promote_retrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a model of the first 60 % of the rows into service, retrain on the first 80 %, and let
     the better one on the rest serve."""

@@ -203,3 +203,50 @@ def test_drift_equals_brute_force(spark):
             assert r.ks_distance == pytest.approx(max(abs(share(own, x) - share(known, x)) for x in known + own))
     with pytest.raises(ValueError, match="no training rows"):
         drift.request_feature_drift(log, training.limit(0))
+
+
+def forecast_rows(**options):
+    """Made-up rows with next-day features."""
+    return [(*r[:3], r[1] - datetime.timedelta(1), *r[3:]) for r in training_rows(**options)]
+
+
+FORECAST = "symbol string, trade_date date, volume long, feature_date date, vol_moving_avg double, adj_close_rolling_med double"
+
+
+def test_backtest_blocks_train_on_the_past_only(spark):
+    rows = forecast_rows(days=60, surprise=5000)
+    report = forecasts.walk_forward_backtest(spark.createDataFrame(rows, FORECAST).coalesce(1), SMALL, blocks=5).collect()
+    assert [(r.block, r.test_from, r.test_to) for r in report] == [(k, day(10 * k), day(10 * k + 9)) for k in range(1, 6)]
+    assert [(r.n_train, r.n_test) for r in report] == [(40 * k, 40) for k in range(1, 6)]
+    # Volume jumps on day 40: that block's forest cannot know, the next one's can.
+    assert report[3].mae > 4000 and report[4].mae < report[3].mae - 500 and report[2].mae < 100
+    for r in report:
+        block = [x for x in rows if r.test_from <= x[1] <= r.test_to]
+        assert r.naive_mae == pytest.approx(sum(abs(x[2] - x[4]) for x in block) / len(block))
+    # All rows on two days: most blocks would start on the same day and have no rows.
+    two_days = [(*r[:1], day(0 if i < 100 else 1), *r[2:]) for i, r in enumerate(rows)]
+    report = forecasts.walk_forward_backtest(spark.createDataFrame(two_days, FORECAST).coalesce(1), SMALL, blocks=1).collect()
+    assert [(r.block, r.n_train, r.n_test) for r in report] == [(1, 100, 140)]
+
+
+def test_alerts_are_days_beyond_what_unseen_days_stayed_within(spark):
+    rows = forecast_rows(days=100, seed=3)
+    rows = [(*r[:2], int(r[4]), *r[3:]) for r in rows]
+    loud = [("A", day(95), 90_000, day(94), 500.0, 5.0)] * 3
+    frame = spark.createDataFrame(rows + loud, FORECAST).coalesce(1)
+    alerts = forecasts.unusual_volume_alerts(frame, SMALL).collect()
+    assert ("A", day(95), 90_000) in [(r.symbol, r.trade_date, r.volume) for r in alerts]
+    assert len({r.threshold for r in alerts}) == 1 and all(r.trade_date >= day(80) and r.excess > r.threshold for r in alerts)
+    assert len(alerts) == len({(r.symbol, r.trade_date, r.volume) for r in alerts}) < 12
+    for r in alerts:
+        assert r.excess == pytest.approx((r.volume - r.forecast) / max(r.vol_moving_avg, 1)) and 0 <= r.forecast <= 1000
+
+
+def test_smallest_value_holding_a_share_is_exact(spark):
+    draw = random.Random(0)
+    values = [draw.choice([7.0, round(draw.gauss(0, 3), 1)]) for _ in range(501)]
+    frame = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    for share in (Fraction(99, 100), Fraction(1, 2), Fraction(1, 501), Fraction(1)):
+        expected = min(v for v in values if sum(x <= v for x in values) >= share * len(values))
+        assert forecast.smallest_value_holding(frame, "v", share) == expected
+    assert forecast.smallest_value_holding(frame.limit(0), "v", Fraction(1, 2)) is None

@@ -8,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from pricecraft.operators import ingest, model, scoring
+from pricecraft.operators import ingest, model, restatements, scoring
 from pricecraft.operators.features import rolling_features
 from pricecraft.plans import incremental, jobs
 from pricecraft.sources import csv_files
@@ -216,6 +216,33 @@ def test_upsert_replaces_only_redelivered_files(spark, scratch):
     assert deliver("no day")[0] == []
 
 
+def test_restated_lines_change_only_the_bars_they_reach(spark, scratch):
+    def line(symbol, number, day, price, volume):
+        date = str(datetime.date(2020, 1, 1) + datetime.timedelta(day))
+        return (f"prices/stocks/{symbol}.csv", number, date, 1.0, 1.0, 1.0, 1.0, price, str(volume))
+
+    # Made-up histories of even days, then lines for an old day, a new day between, and one that repeats known values.
+    known = [line(s, i + 1, 2 * i, float(i % 7), 10 * i) for s in ("A", "B", "C") for i in range(50)]
+    landed = [line("A", 51, 20, 99.0, 5), line("A", 52, 61, 98.0, 6), line("B", 51, 20, float(10 % 7), 100)]
+    table = incremental.settled_features_table(spark, f"{scratch}/features", 4)
+    first = incremental.restate_feature_history(spark.createDataFrame(known, PRICE_ROWS_SCHEMA), table, 5)
+    assert first.count() == table.read().count() == 150
+    before = {(r.symbol, r.trade_date): r for r in table.read().collect()}
+    late = spark.createDataFrame(landed, PRICE_ROWS_SCHEMA)
+    reached = incremental.restate_feature_history(late, table, 5).collect()
+    days = [(r.trade_date - datetime.date(2020, 1, 1)).days for r in reached]
+    assert {r.symbol for r in reached} == {"A"} and sorted(days) == [20, 22, 24, 26, 28, 61, 62, 64, 66, 68]
+
+    after = table.read()
+    settled = restatements.settled_bars(restatements.dated_lines(spark.createDataFrame(known + landed, PRICE_ROWS_SCHEMA)))
+    columns = after.columns
+    assert _multiset(map(tuple, after.collect())) == _multiset(map(tuple, rolling_features(settled, 5).select(columns).collect()))
+    own = {(r.symbol, r.trade_date) for r in reached}
+    assert all(r == before[r.symbol, r.trade_date] for r in after.where("symbol <> 'B'").collect() if (r.symbol, r.trade_date) not in own)
+    folders = table.folders()
+    assert incremental.restate_feature_history(late, table, 5).count() == 0 and table.folders() == folders
+
+
 def test_a_bucketed_table_changes_at_once_or_not_at_all(spark, scratch, monkeypatch):
     table = incremental.bars_table(spark, f"{scratch}/bars", 4)
     assert table.read().count() == 0
