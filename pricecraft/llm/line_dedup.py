@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricecraft.llm.texts import unused_name
+
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
 # Runs of one line are cut into this many blocks of documents.
@@ -78,24 +80,24 @@ def drop_shared_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documen
     ``min_documents`` documents hold loses all its lines except those of the
     largest ``doc_id`` with it. ``text`` becomes the other lines joined by
     newlines; ``n_lines`` and ``n_dropped`` are added (replacing columns of
-    these names). A null or empty text is one empty line; a text that loses
+    these names). Other names never clash. A null or empty text is one empty line; a text that loses
     all its lines becomes empty. Other columns pass through. ``doc_id`` must
     be unique and not null.
     """
-    bitmaps = shared_lines(docs, min_length, min_documents).withColumnRenamed("doc_id", "_doc_id")
-    bitmaps = bitmaps.withColumnRenamed("dropped", "_dropped")
-    joined = docs.join(bitmaps, docs["doc_id"] == bitmaps["_doc_id"], "left")
+    owner, dropped = unused_name(docs, "_doc_id"), unused_name(docs, "_dropped")
+    bitmaps = shared_lines(docs, min_length, min_documents).select(F.col("doc_id").alias(owner), F.col("dropped").alias(dropped))
+    joined = docs.join(bitmaps, F.col("doc_id") == F.col(owner), "left")
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    kept = F.filter(lines, lambda _, i: is_kept(F.col("_dropped"), i))
+    kept = F.filter(lines, lambda _, i: is_kept(F.col(dropped), i))
     count = F.aggregate(
-        F.map_values("_dropped"), F.lit(0).cast("long"), lambda total, bits: total + F.bit_count(bits)
+        F.map_values(dropped), F.lit(0).cast("long"), lambda total, bits: total + F.bit_count(bits)
     )
     return joined.withColumns(
         {
             "n_lines": F.size(lines).cast("long"),
             "n_dropped": F.coalesce(count, F.lit(0).cast("long")),
-            "text": F.when(F.col("_dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(
+            "text": F.when(F.col(dropped).isNull(), F.coalesce("text", F.lit(""))).otherwise(
                 F.array_join(kept, "\n")
             ),
         }
-    ).drop("_doc_id", "_dropped")
+    ).drop(owner, dropped)

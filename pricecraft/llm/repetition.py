@@ -17,7 +17,10 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 # Limits of the verdict: share of a text's word characters inside repeated
-# strings, and words in the longest string that occurs twice.
+# strings of SHORT_WORDS words or more, and words in the longest string that
+# occurs twice. Short strings show repetition that the base rules miss, such as
+# a word said seven times.
+SHORT_WORDS = 4
 MAX_COVERED = 0.3
 MAX_REPEAT_WORDS = 200
 
@@ -39,6 +42,7 @@ def _repeated_lines(text: bytes) -> int:
 def repetition_rules(
     docs: DataFrame,
     window: int = WINDOW_WORDS,
+    short: int = SHORT_WORDS,
     max_covered: float = MAX_COVERED,
     max_repeat: int = MAX_REPEAT_WORDS,
 ) -> DataFrame:
@@ -47,10 +51,10 @@ def repetition_rules(
     Rows without a ``doc_id`` are left out.
 
     The longest common prefixes of a document's sorted word suffixes give its
-    maximal repeated word strings. Those of at least ``window`` words are
-    joined into ``n_repeat_words`` (words they cover) and
-    ``covered_fraction`` (their share of the word characters);
-    ``longest_repeat`` is the longest in words. A document fails the base
+    maximal repeated word strings. ``n_repeat_words`` are the words that those
+    of at least ``window`` words cover together, ``covered_fraction`` is the
+    share of the word characters that those of at least ``short`` words cover,
+    and ``longest_repeat`` is the longest in words. A document fails the base
     rules with fewer than 20 words or over 30 % of its words repeated, and is
     kept if it also stays within ``max_covered`` and ``max_repeat``. Null,
     empty and blank texts have no words and fail. Columns of ``docs`` other
@@ -70,12 +74,12 @@ def repetition_rules(
         ends = np.repeat(starts + n_words, n_words)
         order, ranks = suffixes.suffix_order(document * (len(number) + 1) + symbols, ends)
         longest = suffixes.repeated_lengths(order, suffixes.common_prefixes(order, ranks, ends))
-        repeated = suffixes.covered(longest, window)
+        repeated, often = suffixes.covered(longest, window), suffixes.covered(longest, short)
         length_of = np.fromiter(map(_characters, number), np.int64, len(number))
         lengths = length_of[symbols] if total else symbols
         inside = np.bincount(document, repeated, len(ids)).astype(np.int64)
         characters = np.bincount(document, lengths, len(ids)).astype(np.int64)
-        fraction = np.bincount(document, lengths * repeated, len(ids)) / np.maximum(characters, 1)
+        fraction = np.bincount(document, lengths * often, len(ids)) / np.maximum(characters, 1)
         longest_repeat = np.zeros(len(ids), np.int64)
         np.maximum.at(longest_repeat, document, longest)
         failed = (n_words < MIN_WORDS) | (100 * inside > MAX_REPEATED_PERCENT * n_words)

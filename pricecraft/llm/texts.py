@@ -18,6 +18,14 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` is called that."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_groups(batch: pa.RecordBatch, limit: int = GROUP_BYTES) -> Iterator[tuple[list[int], list[bytes]]]:
     """The (ids, UTF-8 texts) of a batch of two columns, in groups of about ``limit`` bytes."""
     ids, texts, size = [], [], 0
