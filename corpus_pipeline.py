@@ -21,11 +21,12 @@ SHINGLE_WORDS, MAX_BITS = 3, 3
 
 
 def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    ids = ids.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, F.col("doc_id") == F.col("_id"), how)
+    """``docs`` whose ``doc_id`` is among ``ids``, or is not with ``left_anti``."""
+    return docs.join(ids.select("doc_id"), "doc_id", how).select(docs.columns)
 
 
 def keep_trusted_style(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier keeps, by the trusted texts that ``labels`` marks."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     return _only(docs, quality.classify(docs, labels).where("kept"))
 
@@ -43,11 +44,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no item of ``benchmark``."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
     return _only(docs, decontamination.contaminated(docs, benchmark), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The pieces of all documents with their places in training sequences."""
     folder = new_run_dir(spark, "pieces")
     packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json")).write.parquet(folder)
     return packing.pack(spark.read.parquet(folder))
