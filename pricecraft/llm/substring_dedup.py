@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecraft.llm import suffixes
-from pricecraft.llm.texts import GROUP_BYTES, ids_and_texts, map_texts
+from pricecraft.llm.texts import ids_and_texts, map_texts
 from pricecraft.plans.workspace import new_run_dir
 
 LENGTH = 200
@@ -36,6 +36,8 @@ PLACE_BITS = 28
 MANY = 4096
 # What each symbol of a suffix array covers.
 STEP = 8
+# Text whose hashes or suffixes a task holds at once, some 100 bytes for each byte of text.
+GROUP_BYTES = 1 << 20
 PRIME = 0x9E3779B97F4A7C15
 MASK = (1 << 64) - 1
 
@@ -53,7 +55,22 @@ def anchor_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def contexts(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """The contexts of several texts: text number, start, size, anchor hash and content hash."""
+    """The contexts of several texts: text number, start, size, anchor hash and content hash.
+
+    A text too long for ``PLACE_BITS`` is taken in parts that overlap by all but one byte of a window.
+    """
+    most = 1 << PLACE_BITS
+    if sum(map(len, texts)) > most:
+        found = []
+        for number, text in enumerate(texts):
+            for first in range(0, max(len(text) - length, 0) + 1, most - length + 1):
+                part = _contexts([text[first : first + most]], length)
+                found.append((part[0] + number, part[1] + first, *part[2:]))
+        return tuple(map(np.concatenate, zip(*found)))
+    return _contexts(texts, length)
+
+
+def _contexts(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     data = b"".join(texts)
     sizes = np.array([len(t) for t in texts], np.int64)
     if len(data) < length:
@@ -178,7 +195,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, many: int = MANY) -> D
         return {"doc_id": np.array(ids, np.int64)[number], "start": start, "size": size, "anchor": anchor, "content": content}
 
     folder = new_run_dir(spark, "contexts")
-    map_texts(docs, find, "doc_id long, start long, size long, anchor long, content long").write.parquet(f"{folder}/all")
+    schema = "doc_id long, start long, size long, anchor long, content long"
+    map_texts(docs, find, schema, GROUP_BYTES).write.parquet(f"{folder}/all")
     found = spark.read.parquet(f"{folder}/all")
     anchors = (
         found.groupBy("anchor")
@@ -189,9 +207,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, many: int = MANY) -> D
     anchors.write.parquet(f"{folder}/anchors")
     found.join(spark.read.parquet(f"{folder}/anchors"), "anchor").write.parquet(f"{folder}/shared")
     near = spark.read.parquet(f"{folder}/shared")
-    same = near.groupBy("anchor", "content").agg(
+    near.groupBy("anchor", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "size", "uses", "mixed")).alias("one")
-    )
+    ).write.parquet(f"{folder}/same")
+    # Stored for the same reason: very many contexts may be equal.
+    same = spark.read.parquet(f"{folder}/same")
     copies = same.where("n > 1").select("anchor", "content")
     whole = near.join(copies, ["anchor", "content"]).select("doc_id", "start", "size")
     wanted = (
