@@ -4,15 +4,21 @@ exact trailing n-row median of adjusted close.
 Plan
 ----
 A window by symbol over all rows would send every row of a symbol to one
-task, so a symbol whose file was landed many times over would stall the job.
-Copies of a bar are therefore counted first, which happens before the shuffle:
+task, so a long or often restated history, or a file that was landed many
+times over, would stall the job. Copies of a bar are therefore counted first,
+which happens before the shuffle, and histories are cut into pieces of a few
+years:
 
-1. ``groupBy(all columns).count()`` leaves the distinct bars, whose number a
-   trading calendar and the versions of each day bound.
+1. ``groupBy(all columns).count()`` leaves the distinct bars.
 2. Only the first ``n`` copies of a bar have frames of their own, since from
    the ``n``-th on a frame holds nothing but copies. So at most ``n`` copies
-   are written out, and one window by symbol gives all features.
-3. Further copies share the features of the ``n``-th. A bar with more than
+   are written out.
+3. A window by symbol and piece gives the features of every row with ``n - 1``
+   rows before it in its piece.
+4. The first ``n - 1`` rows of a piece also need the last ones of the pieces
+   before. The two ends of all pieces, a small share of the rows, go through a
+   second window by symbol.
+5. Further copies share the features of the ``n``-th. A bar with more than
    ``split_rows`` of them is written out in groups that are spread over tasks.
 
 Means come from running totals, so a longer window costs no more. Everything
@@ -21,6 +27,8 @@ stays in JVM expressions: no Python UDF and no collect.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +38,9 @@ DEFAULT_WINDOW = 30
 # is split into chunks over several tasks.
 DEFAULT_SPLIT_ROWS = 1 << 16
 
+# Calendar years of a symbol's history that one task computes.
+DEFAULT_PIECE_YEARS = 5
+
 # Tie order within a day, after trade_date; fully tied rows are identical.
 TIE_ORDER = ["volume", "adj_close", "open", "high", "low", "close", "security_name"]
 
@@ -46,10 +57,24 @@ def order_columns(df: DataFrame) -> list[str]:
     return keys + rest
 
 
-def symbol_window(df: DataFrame, *further: str) -> Window:
-    return Window.partitionBy("sec_type", "symbol").orderBy(
-        *[F.col(c).asc_nulls_last() for c in [*order_columns(df), *further]]
-    )
+def _in_pieces(bars: DataFrame, n: int, piece_years: int, add: Callable[[DataFrame, Window], DataFrame]) -> DataFrame:
+    """``add(bars, order)`` for bars with ``copy_no``, with no task that holds a whole history.
+
+    ``add`` adds columns that depend on the row itself and up to ``n - 1``
+    rows before it in ``order``, a window without a frame. An end of a piece
+    that has fewer rows than that is the whole piece, so the rows before any
+    piece's first rows are always among the ends.
+    """
+    order = [F.col(c).asc_nulls_last() for c in [*order_columns(bars.drop("copy_no", "_n")), "copy_no"]]
+    by_piece = Window.partitionBy("sec_type", "symbol", "_piece").orderBy(*order)
+    by_symbol = Window.partitionBy("sec_type", "symbol").orderBy(*order)
+    pieces = bars.withColumn("_piece", F.floor(F.year("trade_date") / piece_years))
+    placed = pieces.withColumn("_place", F.row_number().over(by_piece))
+    inner = add(placed, by_piece).where(F.col("_place") >= n)
+    is_last = F.lead(F.lit(True), n - 1).over(by_piece).isNull() if n > 1 else F.lit(False)
+    ends = placed.withColumn("_last", is_last).where((F.col("_place") < n) | F.col("_last")).drop("_last")
+    first = add(ends, by_symbol).where(F.col("_place") < n)
+    return inner.unionByName(first).drop("_piece", "_place")
 
 
 def _distinct_bars(bars: DataFrame) -> DataFrame:
@@ -85,6 +110,7 @@ def rolling_features(
     n: int = DEFAULT_WINDOW,
     split_rows: int = DEFAULT_SPLIT_ROWS,
     copy_numbers: bool = False,
+    piece_years: int = DEFAULT_PIECE_YEARS,
 ) -> DataFrame:
     """Add ``vol_moving_avg`` and ``adj_close_rolling_med`` to every bar.
 
@@ -104,44 +130,55 @@ def rolling_features(
     if n < 1:
         raise ValueError("window length must be at least 1")
     distinct = _distinct_bars(bars)
-    in_order = symbol_window(bars, "copy_no")
-    so_far, frame = in_order.rowsBetween(Window.unboundedPreceding, 0), in_order.rowsBetween(1 - n, 0)
     volume = F.col("volume").cast(_SUM_TYPE)
-    running = _first_copies(distinct, n).withColumns(
-        {
-            "_rows": F.row_number().over(in_order),
-            "_sum": F.sum(volume).over(so_far),
-            "_known": F.count("volume").over(so_far),
-            "_prices": F.collect_list("adj_close").over(frame),
-        }
-    )
-    before = {name: F.coalesce(F.lag(name, n).over(in_order), F.lit(0)) for name in ("_sum", "_known")}
-    running = running.withColumns({f"{name}_before": value for name, value in before.items()})
-
-    full = F.col("trade_date").isNotNull() & (F.col("_rows") >= n)
-    total = F.coalesce("_sum", F.lit(0)) - F.col("_sum_before")
-    mean = F.when(full & (F.col("_known") - F.col("_known_before") == n), total.cast("double") / F.lit(float(n)))
-    # The list leaves out missing prices.
-    ordered = F.sort_array("_prices")
-    middle = (F.element_at(ordered, (n - 1) // 2 + 1) + F.element_at(ordered, n // 2 + 1)) / 2
-    median = F.when(full & (F.size("_prices") == n), middle)
-    framed = running.withColumns(dict(zip(FEATURE_COLUMNS, (mean, median)))).select(*bars.columns, *FEATURE_COLUMNS, "copy_no", "_n")
+
+    def add(rows: DataFrame, order: Window) -> DataFrame:
+        so_far, frame = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(1 - n, 0)
+        running = rows.withColumns(
+            {
+                "_rows": F.row_number().over(order),
+                "_sum": F.sum(volume).over(so_far),
+                "_known": F.count("volume").over(so_far),
+                "_prices": F.collect_list("adj_close").over(frame),
+            }
+        )
+        before = {name: F.coalesce(F.lag(name, n).over(order), F.lit(0)) for name in ("_sum", "_known")}
+        running = running.withColumns({f"{name}_before": value for name, value in before.items()})
+        full = F.col("trade_date").isNotNull() & (F.col("_rows") >= n)
+        total = F.coalesce("_sum", F.lit(0)) - F.col("_sum_before")
+        mean = F.when(full & (F.col("_known") - F.col("_known_before") == n), total.cast("double") / F.lit(float(n)))
+        # The list leaves out missing prices.
+        ordered = F.sort_array("_prices")
+        middle = (F.element_at(ordered, (n - 1) // 2 + 1) + F.element_at(ordered, n // 2 + 1)) / 2
+        median = F.when(full & (F.size("_prices") == n), middle)
+        return running.withColumns(dict(zip(FEATURE_COLUMNS, (mean, median)))).select(*rows.columns, *FEATURE_COLUMNS)
+
+    framed = _in_pieces(_first_copies(distinct, n), n, piece_years, add)
     alone = dict(zip(FEATURE_COLUMNS, (F.col("volume").cast("double"), F.col("adj_close"))))
-    featured = _all_copies(framed, distinct, n, split_rows, alone)
+    columns = [*bars.columns, *FEATURE_COLUMNS, "copy_no", "_n"]
+    featured = _all_copies(framed.select(*columns), distinct, n, split_rows, alone)
     return featured if copy_numbers else featured.drop("copy_no")
 
 
-def approx_rolling_median(bars: DataFrame, n: int = DEFAULT_WINDOW, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+def approx_rolling_median(
+    bars: DataFrame,
+    n: int = DEFAULT_WINDOW,
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+    piece_years: int = DEFAULT_PIECE_YEARS,
+) -> DataFrame:
     """Trailing n-row median of adjusted close by ``percentile_approx`` over a
     row frame: no sorted array per row and no averaging, at the cost of
     returning the lower middle value (within one rank of the exact median).
-    NULL exactly where the exact median is NULL. Copies of a bar are counted
-    first, as for :func:`rolling_features`."""
+    NULL exactly where the exact median is NULL. Copies are counted first and
+    histories are cut into pieces, as for :func:`rolling_features`."""
     distinct = _distinct_bars(bars)
-    frame = symbol_window(bars, "copy_no").rowsBetween(1 - n, 0)
-    full = F.col("trade_date").isNotNull() & (F.count("adj_close").over(frame) == n)
-    approx = F.when(full, F.percentile_approx("adj_close", 0.5).over(frame))
-    framed = _first_copies(distinct, n).withColumn("approx_median", approx)
+
+    def add(rows: DataFrame, order: Window) -> DataFrame:
+        frame = order.rowsBetween(1 - n, 0)
+        full = F.col("trade_date").isNotNull() & (F.count("adj_close").over(frame) == n)
+        return rows.withColumn("approx_median", F.when(full, F.percentile_approx("adj_close", 0.5).over(frame)))
+
+    framed = _in_pieces(_first_copies(distinct, n), n, piece_years, add)
     return _all_copies(framed, distinct, n, split_rows, {"approx_median": F.col("adj_close")}).drop("copy_no")
 
 

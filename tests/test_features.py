@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecraft.operators.features import (
+    _in_pieces,
     approx_rolling_median,
     feature_coverage,
     latest_features,
@@ -104,10 +105,48 @@ def test_one_symbol_never_changes_another(spark):
     assert _multiset(tuple(r) for r in a) == _multiset(tuple(r) for r in b)
 
 
-def test_plan_has_one_window_and_no_python(spark):
-    plan = rolling_features(spark.createDataFrame(build_bars(), SCHEMA))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Window ") + plan.count("Window[") >= 1
+def long_history():
+    """A symbol that trades on few days of some years and on many of others, with copies over new year."""
+    rnd = random.Random(11)
+    rows = []
+    for year, days in [(2009, 40), (2010, 3), (2011, 0), (2012, 1), (2013, 90), (2014, 7), (2015, 31)]:
+        for d in sorted(rnd.sample(range(360), days)):
+            price = None if rnd.random() < 0.01 else round(rnd.uniform(1, 100), 2)
+            day = datetime.date(year, 1, 1) + datetime.timedelta(days=d)
+            rows.append(("stocks", "LL", "Long", day, 1.0, 2.0, 0.5, 1.5, price, rnd.randint(0, 10_000)))
+    new_year = ("stocks", "LL", "Long", datetime.date(2014, 1, 1), 1.0, 1.0, 1.0, 1.0, 3.0, 5)
+    undated = ("stocks", "LL", "Long", None, 1.0, 1.0, 1.0, 1.0, 3.0, 5)
+    return rows + [new_year] * 9 + [undated] * 3
+
+
+@pytest.mark.parametrize("n,piece_years", [(30, 1), (5, 1), (1, 1), (100, 2), (30, 1000)])
+def test_pieces_of_a_history_join_up(spark, n, piece_years):
+    rows = long_history()
+    got = rolling_features(spark.createDataFrame(rows, SCHEMA), n, piece_years=piece_years).collect()
+    assert _multiset(tuple(r) for r in got) == _multiset(brute_force(rows, n))
+
+
+def test_approx_median_does_not_depend_on_pieces(spark):
+    bars = spark.createDataFrame(long_history(), SCHEMA)
+    short, whole = (approx_rolling_median(bars, piece_years=years).collect() for years in (1, 1000))
+    assert _multiset(tuple(r) for r in short) == _multiset(tuple(r) for r in whole)
+
+
+def test_no_window_by_symbol_reads_all_rows(spark):
+    """Windows by symbol alone see the ends of pieces only, and no Python runs."""
+    days = [datetime.date(2000, 1, 1) + datetime.timedelta(days=d) for d in range(3000)]
+    rows = [("stocks", "DD", "Daily", day, 1.0, 1.0, 1.0, 1.0, 1.0, 1) for day in days]
+    featured = rolling_features(spark.createDataFrame(rows, SCHEMA))
+    plan = featured._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    sizes = []
+
+    def add(bars, order):
+        sizes.append(bars.count())
+        return bars
+
+    _in_pieces(spark.createDataFrame(rows, SCHEMA).withColumn("copy_no", F.lit(1)), 30, 5, add)
+    assert sizes == [3000, 2 * 2 * 29]
 
 
 def test_coverage_invariant(spark):
