@@ -57,19 +57,21 @@ def order_columns(df: DataFrame) -> list[str]:
     return keys + rest
 
 
-def _in_pieces(bars: DataFrame, n: int, piece_years: int, add: Callable[[DataFrame, Window], DataFrame]) -> DataFrame:
-    """``add(bars, order)`` for bars with ``copy_no``, with no task that holds a whole history.
+def in_pieces(
+    rows: DataFrame, order: list[str], piece: Column, n: int, add: Callable[[DataFrame, Window], DataFrame]
+) -> DataFrame:
+    """``add(rows, window)`` by symbol, with no task that holds a whole history.
 
     ``add`` adds columns that depend on the row itself and up to ``n - 1``
-    rows before it in ``order``, a window without a frame. An end of a piece
-    that has fewer rows than that is the whole piece, so the rows before any
-    piece's first rows are always among the ends.
+    rows before it in ``window``, which has no frame. ``piece`` cuts a symbol's
+    rows, in ``order``, into pieces. An end of a piece that has fewer rows than
+    that is the whole piece, so the rows before any piece's first rows are
+    always among the ends.
     """
-    order = [F.col(c).asc_nulls_last() for c in [*order_columns(bars.drop("copy_no", "_n")), "copy_no"]]
-    by_piece = Window.partitionBy("sec_type", "symbol", "_piece").orderBy(*order)
-    by_symbol = Window.partitionBy("sec_type", "symbol").orderBy(*order)
-    pieces = bars.withColumn("_piece", F.floor(F.year("trade_date") / piece_years))
-    placed = pieces.withColumn("_place", F.row_number().over(by_piece))
+    in_order = [F.col(c).asc_nulls_last() for c in order]
+    by_piece = Window.partitionBy("sec_type", "symbol", "_piece").orderBy(*in_order)
+    by_symbol = Window.partitionBy("sec_type", "symbol").orderBy(*in_order)
+    placed = rows.withColumn("_piece", piece).withColumn("_place", F.row_number().over(by_piece))
     inner = add(placed, by_piece).where(F.col("_place") >= n)
     is_last = F.lead(F.lit(True), n - 1).over(by_piece).isNull() if n > 1 else F.lit(False)
     ends = placed.withColumn("_last", is_last).where((F.col("_place") < n) | F.col("_last")).drop("_last")
@@ -77,6 +79,42 @@ def _in_pieces(bars: DataFrame, n: int, piece_years: int, add: Callable[[DataFra
     return inner.unionByName(first).drop("_piece", "_place")
 
 
+def _bars_in_pieces(
+    bars: DataFrame, distinct: DataFrame, n: int, piece_years: int, add: Callable[[DataFrame, Window], DataFrame]
+) -> DataFrame:
+    """:func:`in_pieces` of some years over the first copies of bars."""
+    order = [*order_columns(bars), "copy_no"]
+    return in_pieces(_first_copies(distinct, n), order, F.floor(F.year("trade_date") / piece_years), n, add)
+
+
+def frame_features(n: int, has_frame: Column) -> Callable[[DataFrame, Window], DataFrame]:
+    """What adds the exact features to rows where ``has_frame`` holds, for :func:`in_pieces`."""
+    volume = F.col("volume").cast(_SUM_TYPE)
+
+    def add(rows: DataFrame, order: Window) -> DataFrame:
+        so_far, frame = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(1 - n, 0)
+        running = rows.withColumns(
+            {
+                "_rows": F.row_number().over(order),
+                "_sum": F.sum(volume).over(so_far),
+                "_known": F.count("volume").over(so_far),
+                "_prices": F.collect_list("adj_close").over(frame),
+            }
+        )
+        before = {name: F.coalesce(F.lag(name, n).over(order), F.lit(0)) for name in ("_sum", "_known")}
+        running = running.withColumns({f"{name}_before": value for name, value in before.items()})
+        full = has_frame & (F.col("_rows") >= n)
+        total = F.coalesce("_sum", F.lit(0)) - F.col("_sum_before")
+        mean = F.when(full & (F.col("_known") - F.col("_known_before") == n), total.cast("double") / F.lit(float(n)))
+        # The list leaves out missing prices.
+        ordered = F.sort_array("_prices")
+        middle = (F.element_at(ordered, (n - 1) // 2 + 1) + F.element_at(ordered, n // 2 + 1)) / 2
+        median = F.when(full & (F.size("_prices") == n), middle)
+        return running.withColumns(dict(zip(FEATURE_COLUMNS, (mean, median)))).select(*rows.columns, *FEATURE_COLUMNS)
+
+    return add
+
+
 def _distinct_bars(bars: DataFrame) -> DataFrame:
     """Each different bar once, with the number of its copies as ``_n``."""
     return bars.groupBy(*bars.columns).agg(F.count(F.lit(1)).alias("_n"))
@@ -130,30 +168,7 @@ def rolling_features(
     if n < 1:
         raise ValueError("window length must be at least 1")
     distinct = _distinct_bars(bars)
-    volume = F.col("volume").cast(_SUM_TYPE)
-
-    def add(rows: DataFrame, order: Window) -> DataFrame:
-        so_far, frame = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(1 - n, 0)
-        running = rows.withColumns(
-            {
-                "_rows": F.row_number().over(order),
-                "_sum": F.sum(volume).over(so_far),
-                "_known": F.count("volume").over(so_far),
-                "_prices": F.collect_list("adj_close").over(frame),
-            }
-        )
-        before = {name: F.coalesce(F.lag(name, n).over(order), F.lit(0)) for name in ("_sum", "_known")}
-        running = running.withColumns({f"{name}_before": value for name, value in before.items()})
-        full = F.col("trade_date").isNotNull() & (F.col("_rows") >= n)
-        total = F.coalesce("_sum", F.lit(0)) - F.col("_sum_before")
-        mean = F.when(full & (F.col("_known") - F.col("_known_before") == n), total.cast("double") / F.lit(float(n)))
-        # The list leaves out missing prices.
-        ordered = F.sort_array("_prices")
-        middle = (F.element_at(ordered, (n - 1) // 2 + 1) + F.element_at(ordered, n // 2 + 1)) / 2
-        median = F.when(full & (F.size("_prices") == n), middle)
-        return running.withColumns(dict(zip(FEATURE_COLUMNS, (mean, median)))).select(*rows.columns, *FEATURE_COLUMNS)
-
-    framed = _in_pieces(_first_copies(distinct, n), n, piece_years, add)
+    framed = _bars_in_pieces(bars, distinct, n, piece_years, frame_features(n, F.col("trade_date").isNotNull()))
     alone = dict(zip(FEATURE_COLUMNS, (F.col("volume").cast("double"), F.col("adj_close"))))
     columns = [*bars.columns, *FEATURE_COLUMNS, "copy_no", "_n"]
     featured = _all_copies(framed.select(*columns), distinct, n, split_rows, alone)
@@ -178,7 +193,7 @@ def approx_rolling_median(
         full = F.col("trade_date").isNotNull() & (F.count("adj_close").over(frame) == n)
         return rows.withColumn("approx_median", F.when(full, F.percentile_approx("adj_close", 0.5).over(frame)))
 
-    framed = _in_pieces(_first_copies(distinct, n), n, piece_years, add)
+    framed = _bars_in_pieces(bars, distinct, n, piece_years, add)
     return _all_copies(framed, distinct, n, split_rows, {"approx_median": F.col("adj_close")}).drop("copy_no")
 
 

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecraft.operators import audits, calendar, datasets, drift, features, forecast, ingest, model, restatements, scoring
+from pricecraft.operators import audits, calendar, datasets, drift, features, forecast, ingest, model, positional, restatements, scoring
 from pricecraft.plans import forecasts, jobs
 from pricecraft.plans.model_registry import ModelRegistry
 from pricecraft.plans.workspace import new_run_dir
@@ -170,6 +170,10 @@ def approx_rolling_median_price(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def legacy_positional_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return positional.positional_features(*_inputs(spark, data_dir))
+
+
 def rolling_features_custom_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir, CUSTOM_WINDOW)
 

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecraft.operators.features import (
-    _in_pieces,
     approx_rolling_median,
     feature_coverage,
+    in_pieces,
     latest_features,
     rolling_features,
 )
@@ -145,7 +145,7 @@ def test_no_window_by_symbol_reads_all_rows(spark):
         sizes.append(bars.count())
         return bars
 
-    _in_pieces(spark.createDataFrame(rows, SCHEMA).withColumn("copy_no", F.lit(1)), 30, 5, add)
+    in_pieces(spark.createDataFrame(rows, SCHEMA), ["trade_date"], F.floor(F.year("trade_date") / 5), 30, add)
     assert sizes == [3000, 2 * 2 * 29]
 
 
