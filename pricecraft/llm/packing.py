@@ -9,8 +9,9 @@ length, in parallel.
 
 from __future__ import annotations
 
+import math
 import zlib
-from bisect import insort
+from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -24,10 +25,10 @@ from pricecraft.llm.tokens import ID_BYTES, word_encoder
 
 CAPACITY = 4096
 END_ID = 1
-# Pricing steps of the linear program; more of them fill a few more sequences.
-PRICING_STEPS = 120
-# Pieces of one length are ranked in this many parts.
-RANK_PARTS = 64
+# Pricing steps of the linear program; more of them leave fewer pieces to best-fit.
+PRICING_STEPS = 200
+# Pieces of one length are ranked in parts of about this many.
+RANK_ROWS = 1 << 18
 
 
 def token_pieces(
@@ -68,11 +69,12 @@ class Range:
     each: int
 
 
-def best_configuration(prices: np.ndarray) -> dict[int, int]:
-    """The multiset of lengths that fits a sequence and has the highest total price.
+def best_choices(prices: np.ndarray) -> list[int]:
+    """For every room up to the capacity, a length in the multiset of the highest total price that fits it.
 
     ``prices[l]`` is what a piece of length ``l`` is worth; index 0 is unused.
-    Dynamic programming over the capacity, ``len(prices) - 1``.
+    The rest of the multiset is that of the room left. Lengths of no worth
+    stand for room that stays empty.
     """
     capacity = len(prices) - 1
     best, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
@@ -80,47 +82,71 @@ def best_configuration(prices: np.ndarray) -> dict[int, int]:
         worth = prices[1 : room + 1] + best[room - 1 :: -1]
         pick = int(worth.argmax())
         best[room], choice[room] = worth[pick], pick + 1
-    configuration: dict[int, int] = {}
-    while capacity > 0 and best[capacity] > 0:
-        length = int(choice[capacity])
-        if prices[length] > 0:
-            configuration[length] = configuration.get(length, 0) + 1
-        capacity -= length
-    return configuration
+    return choice.tolist()
 
 
-def configurations(counts: np.ndarray, steps: int) -> list[tuple[dict[int, int], int]]:
-    """Configurations with whole multiplicities, from the fractional covering program.
+def fractional_program(counts: np.ndarray, steps: int) -> dict[tuple[tuple[int, int], ...], float]:
+    """Configurations, as pairs of length and number, with fractional multiplicities.
 
-    Multiplicative weights: a length is worth more the less of its pieces the
-    configurations so far cover, and each step takes the configuration that
-    is worth most at these prices. Multiplicities are rounded down to what is
-    left of each length.
+    Solves the linear program that covers every length's pieces with as few
+    sequences as possible, by multiplicative weights: a length's price falls
+    exponentially with the share of its pieces that is covered. Each step
+    prices by dynamic programming, and then every length still short of the
+    step's goal takes the best configuration that holds it. No length is
+    covered more than once, so multiplicities add up to at most the optimum;
+    what the steps leave uncovered is for the rounding to place.
     """
-    left, covered = counts.copy(), np.zeros(len(counts))
+    capacity = len(counts) - 1
     # Slightly more for a long piece than for short ones of the same total, as it is harder to place.
-    sizes = np.arange(len(counts)) / len(counts)
-    start = sizes * (1 + sizes / 20)
-    chosen = []
-    for _ in range(steps):
-        prices = np.where(left > 0, np.exp(-covered) * start, 0.0)
-        configuration = best_configuration(prices)
-        if not configuration:
-            break
-        times = min(int(left[length]) // n for length, n in configuration.items())
-        for length, n in configuration.items():
-            covered[length] += max(times, 1) * n / counts[length]
-        if times:
-            chosen.append((configuration, times))
-            for length, n in configuration.items():
-                left[length] -= times * n
+    sizes = np.arange(capacity + 1) / capacity
+    start = np.where(counts > 0, sizes * (1 + sizes / 20), 0.0)
+    pieces, covered = counts.tolist(), [0.0] * (capacity + 1)
+    lengths = np.flatnonzero(counts)[::-1].tolist()
+    solution: dict[tuple[tuple[int, int], ...], float] = {}
+    for step in range(1, steps + 1):
+        # The goal rises over the first tenth of the steps, so that no length uses up the others' best partners.
+        goal = min(1.0, 10 * step / steps)
+        limit = min(1.0, goal + 0.5)
+        done = np.array(covered)
+        prices = np.where(done < limit - 1e-9, start * np.exp(-done), 0.0)
+        choice, worth = best_choices(prices), prices.tolist()
+        for length in lengths:
+            if covered[length] >= goal:
+                continue
+            configuration, room = {length: 1}, capacity - length
+            while room > 0:
+                if worth[choice[room]] > 0:
+                    configuration[choice[room]] = configuration.get(choice[room], 0) + 1
+                room -= choice[room]
+            times = min((limit - covered[k]) * pieces[k] / n for k, n in configuration.items())
+            times = min(times, (goal - covered[length]) * pieces[length] / configuration[length])
+            if times > 1e-9:
+                key = tuple(sorted(configuration.items(), reverse=True))
+                solution[key] = solution.get(key, 0.0) + times
+                for k, n in configuration.items():
+                    covered[k] += times * n / pieces[k]
+    return solution
+
+
+def configurations(counts: np.ndarray, steps: int) -> list[tuple[dict[int, int], int]]:
+    """The fractional program's configurations with whole multiplicities.
+
+    The largest are rounded first, up as long as there are pieces for it.
+    """
+    left, chosen = counts.tolist(), []
+    for key, times in sorted(fractional_program(counts, steps).items(), key=lambda item: (-item[1], item[0])):
+        whole = min(math.ceil(times - 1e-6), *(left[length] // n for length, n in key))
+        if whole > 0:
+            chosen.append((dict(key), whole))
+            for length, n in key:
+                left[length] -= whole * n
     return chosen
 
 
 def plan(counts: np.ndarray, steps: int = PRICING_STEPS) -> tuple[list[Range], int]:
     """Where the pieces of each length go, and the number of sequences.
 
-    ``counts[l]`` is how many pieces have length ``l``. What the rounded
+    ``counts[l]`` is how many pieces have length ``l``. What the rounded linear
     program leaves is packed best-fit, longest first, and the result is
     compared with best-fit alone; the one with fewer sequences is taken.
     """
@@ -146,9 +172,10 @@ def _pack(counts: np.ndarray, chosen: list[tuple[dict[int, int], int]]) -> tuple
         sequences += times
     for length in range(capacity, 0, -1):
         while count := int(counts[length] - used[length]):
-            at = next((i for i, run in enumerate(open_runs) if run[0] >= length), None)
-            each = (open_runs[at][0] if at is not None else capacity) // length
-            if at is None:
+            at = bisect_left(open_runs, (length,))
+            is_new = at == len(open_runs)
+            each = (capacity if is_new else open_runs[at][0]) // length
+            if is_new:
                 room, first, n = capacity, sequences, -(-count // each)
                 sequences += n
             else:
@@ -171,25 +198,29 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, steps: int = PRICING_STEPS
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``);
     other columns pass through. Pieces in a sequence follow each other
-    without gaps from offset 0. The input is read three times, so pass a
+    without gaps from offset 0. The input is read several times, so pass a
     stored table. An empty table gives an empty result.
     """
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)).cast("int")
-    parted = pieces.withColumn("_part", part)
-    # At most capacity x RANK_PARTS rows, however many pieces there are.
-    tallies = parted.groupBy("length", "_part").count().toArrow().to_pydict()
-    tally = np.zeros((capacity + 1, RANK_PARTS), np.int64)
-    tally[tallies["length"], tallies["_part"]] = tallies["count"]
-    before = np.cumsum(tally, axis=1) - tally
-    ranges = sorted(plan(tally.sum(axis=1), steps)[0], key=lambda r: (r.length, r.rank))
+    # One row for each length, so at most ``capacity`` rows are broadcast.
+    sizes = pieces.groupBy("length").agg(F.ceil(F.count(F.lit(1)) / F.lit(RANK_ROWS)).alias("_parts"))
+    parted = pieces.join(F.broadcast(sizes), "length").select(
+        *pieces.columns, F.pmod(F.xxhash64("doc_id", "piece"), "_parts").cast("int").alias("_part")
+    )
+    # A row for each part: at most ``capacity`` and one for every RANK_ROWS pieces.
+    tally = parted.groupBy("length", "_part").count().toPandas().sort_values(["length", "_part"])
+    parts = tally["length"].to_numpy(np.int64) << 32 | tally["_part"].to_numpy(np.int64)
+    before = (tally.groupby("length")["count"].cumsum() - tally["count"]).to_numpy(np.int64)
+    counts = np.zeros(capacity + 1, np.int64)
+    np.add.at(counts, tally["length"].to_numpy(np.int64), tally["count"].to_numpy(np.int64))
+    ranges = sorted(plan(counts, steps)[0], key=lambda r: (r.length, r.rank))
     table = np.array([(r.length, r.rank, r.sequence, r.offset, r.each) for r in ranges], np.int64).reshape(-1, 5)
     keys = table[:, 0] << 48 | table[:, 1]
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length, where, rank = (batch.column(n).to_numpy() for n in ("length", "_part", "_rank"))
-            rank = rank - 1 + before[length, where]
-            found = table[np.searchsorted(keys, length.astype(np.int64) << 48 | rank, side="right") - 1]
+            length, part, rank = (batch.column(n).to_numpy().astype(np.int64) for n in ("length", "_part", "_rank"))
+            rank = rank - 1 + before[np.searchsorted(parts, length << 32 | part)]
+            found = table[np.searchsorted(keys, length << 48 | rank, side="right") - 1]
             turn = rank - found[:, 1]
             columns = [batch.column(n) for n in batch.schema.names if n not in ("_part", "_rank")]
             columns += [

@@ -131,6 +131,40 @@ def test_packing(docs, scratch):
     assert len(places) <= -(-sum(r["length"] for r in rows) // 100) * 1.05 + 1
 
 
+def test_most_pieces_are_placed_by_the_linear_program():
+    """On lengths made up for the test: a few common ones, and every other one now and then."""
+    rnd = np.random.default_rng(3)
+    lengths = np.minimum(np.concatenate([rnd.integers(1, 201, 4000), rnd.geometric(0.03, 6000), [200] * 500]), 200)
+    counts = np.bincount(lengths, minlength=201)
+    program = packing.fractional_program(counts, 200)
+    covered = np.zeros(201)
+    for key, times in program.items():
+        assert sum(length * n for length, n in key) <= 200 and times > 0
+        for length, n in key:
+            covered[length] += times * n
+    assert (covered <= counts + 1e-6).all()
+    bound = -(-lengths.sum() // 200)
+    assert sum(program.values()) <= bound
+    placed = sum(times * sum(c.values()) for c, times in packing.configurations(counts, 200))
+    assert placed > len(lengths) / 2
+    ranges, sequences = packing.plan(counts)
+    assert sequences <= bound * 1.002 + 1
+    assert np.array_equal(np.bincount([r.length for r in ranges], [r.count for r in ranges], 201), counts)
+
+
+def test_common_lengths_are_ranked_in_parts(docs, monkeypatch):
+    """Pieces of one length, in parts of three, still fill their sequences without gaps."""
+    monkeypatch.setattr(packing, "RANK_ROWS", 3)
+    pieces = docs.sparkSession.range(50).selectExpr("id as doc_id", "0 as piece", "if(id < 40, 7L, 5L) as length")
+    rows = packing.pack(pieces, 20).collect()
+    assert len({(r["sequence_id"], r["offset"]) for r in rows}) == 50
+    ends = defaultdict(int)
+    for row in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert row["offset"] == ends[row["sequence_id"]]
+        ends[row["sequence_id"]] += row["length"]
+    assert max(ends.values()) <= 20
+
+
 def test_token_files_read_back(docs, texts, scratch):
     path = tokens.tokenizer_path("byte_bpe_50k.json")
     token_files.write_token_files(docs, f"{scratch}/t", path, block_ids=64)
