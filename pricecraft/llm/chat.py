@@ -1,10 +1,11 @@
 """Conversations as training text in windows of limited length.
 
 A conversation's turns are laid end to end by a running sum of their tokens.
-The stretch is cut every ``budget`` tokens, and a window holds the turns that
-lie inside one cut; a turn that crosses a cut has a window of its own. Each
-window starts with the conversation's system turn and up to ``history``
-tokens of the turns before it, and the loss mask covers the assistant's texts
+The stretch is cut wherever the budget is used up that the system turn and the
+history leave, and a window holds the turns that lie inside one cut; a turn that
+crosses a cut has a window of its own. Each window starts with the
+conversation's system turn and up to ``history`` tokens of the turns before it,
+fewer if a long turn needs the room, and the loss mask covers the assistant's texts
 that are new in it, so each is learned once.
 
 A turn is written ``<turn role="ROLE">TEXT</turn>`` and a newline. Inside roles
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 
 BUDGET = 1024
 HISTORY = 256
-# Tokens a turn's marks take.
-MARK_TOKENS = 4
 ENTITIES = (("&", "&amp;"), ("<", "&lt;"), ('"', "&quot;"))
 OPENING, ROLE_END, CLOSING = '<turn role="', '">', "</turn>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -52,27 +51,33 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     and texts are empty. Returns ``conv_id``, ``window`` (in order, with
     gaps), ``text``, ``n_context`` (turns at its start that are repeated) and
     ``loss``, an array of ``start`` (from 1) and ``length`` of the masked code
-    points. A window's new turns have at most ``budget`` tokens unless it is
-    one single longer turn. ``history`` is at most ``budget``.
+    points. A window has at most ``budget`` tokens, marks, system turn and
+    history included, unless one new turn and the system turn alone have more.
+    ``history`` is less than ``budget``.
     """
-    if not 0 <= history <= budget:
-        raise ValueError("history must be between 0 and budget")
+    if not 0 <= history < budget:
+        raise ValueError("history must be at least 0 and less than budget")
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    written = F.concat(F.lit(OPENING), escape(F.col("role")), F.lit(ROLE_END), escape(F.col("text")), F.lit(CLOSING))
     marked = (
         turns.select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-        .withColumn("n", count_tokens(F.col("text")) + MARK_TOKENS)
+        .withColumn("n", count_tokens(written))
         .select(
             "*",
+            F.first(F.when(F.col("role") == SYSTEM, F.col("n")).otherwise(0)).over(order).alias("system_n"),
             F.row_number().over(order).alias("place"),
             F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("end"),
         )
         .withColumn("begin", F.col("end") - F.col("n"))
-        .withColumn("cut", F.expr(f"begin div {budget}"))
-        .withColumn("window", 2 * F.col("cut") + F.when(F.expr(f"(end - 1) div {budget}") > F.col("cut"), 1).otherwise(0))
+        # At most half of what the system turn leaves is history.
+        .withColumn("history", F.greatest(F.least(F.lit(history), F.expr(f"({budget} - system_n) div 2")), F.lit(0)))
+        .withColumn("room", F.greatest(budget - F.col("system_n") - F.col("history"), F.lit(1)))
+        .withColumn("cut", F.expr("begin div room"))
+        .withColumn("window", 2 * F.col("cut") + F.when(F.expr("(end - 1) div room") > F.col("cut"), 1).otherwise(0))
     )
     is_system = (F.col("place") == 1) & (F.col("role") == SYSTEM)
     # A turn may be history of the windows that begin within ``history`` tokens of its own begin.
-    last = F.expr(f"2 * ((begin + {history}) div {budget}) + 1")
+    last = F.expr("2 * ((begin + history) div room) + 1")
     uses = marked.withColumn("own", F.col("window")).withColumn(
         "window", F.explode(F.when(is_system, F.array("own")).otherwise(F.sequence("own", F.greatest("own", last))))
     )
@@ -80,10 +85,15 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     turn = F.struct("place", "begin", role.alias("role"), text.alias("text"), (F.col("own") == F.col("window")).alias("new"))
     gathered = (
         uses.groupBy("conv_id", "window")
-        .agg(F.sort_array(F.collect_list(turn)).alias("all"))
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("all"),
+            F.least(
+                F.max("history"), budget - F.max("system_n") - F.sum(F.when(F.col("own") == F.col("window"), F.col("n")))
+            ).alias("history"),
+        )
         .withColumn("first", F.array_min(F.transform(F.filter("all", lambda x: x["new"]), lambda x: x["begin"])))
         .where(F.col("first").isNotNull())
-        .withColumn("turns", F.filter("all", lambda x: x["new"] | (x["begin"] >= F.col("first") - history)))
+        .withColumn("turns", F.filter("all", lambda x: x["new"] | (x["begin"] >= F.col("first") - F.col("history"))))
     )
     system = marked.where(is_system).select(
         F.col("conv_id").alias("_conv"),

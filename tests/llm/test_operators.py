@@ -198,6 +198,20 @@ def test_conversations_read_back(spark):
         assert (row["loss_chars"], row["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+@pytest.mark.parametrize("system_words", [0, 5, 50, 95, 300])
+def test_windows_keep_to_the_budget(spark, system_words):
+    """Made-up conversations whose system turn leaves much, little or no room."""
+    turns = [(1, 0, "system", "be kind " * system_words)] if system_words else []
+    turns += [(1, n, ("user", "assistant")[n % 2], f"turn {n} " * (n * 11 % 37)) for n in range(1, 60)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat.read_windows(chat.format_windows(frame, 200, 60)).withColumn("n", chat.count_tokens(F.col("text"))).collect()
+    assert sum(len(w["turns"]) for w in windows) == len(turns)
+    for window in windows:
+        assert window["n"] <= 200 or (len(window["turns"]) == 1 and window["n_context"] <= 1)
+    if system_words < 50:
+        assert any(window["n_context"] > 1 for window in windows)
+
+
 def test_benchmark_items_shorter_than_a_shingle(spark):
     """The texts are made up for this test."""
     docs = spark.createDataFrame([(1, "one two Three, four five six"), (2, "three one four two"), (3, "two")], "doc_id long, text string")
