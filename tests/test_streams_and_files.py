@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from pricecraft.operators import ingest, model, restatements, scoring
 from pricecraft.operators.features import rolling_features
-from pricecraft.plans import incremental, jobs
+from pricecraft.plans import incremental, jobs, queries
 from pricecraft.sources import csv_files
 from pricecraft.sources.tables import (
     PRICE_ROWS_SCHEMA,
+    SYMBOL_META_SCHEMA,
     VOLUME_REQUESTS_SCHEMA,
     nullable,
     read_price_rows,
@@ -361,3 +362,31 @@ def test_full_refresh_can_be_repeated(spark, data_root, scratch):
         runs.append((metrics[0].n, [t.count() for t in tables]))
     assert runs[0] == runs[1]
     assert runs[0][1][2:] == [10, 2]
+
+
+@pytest.fixture()
+def table_folder(spark, scratch):
+    """Tables made up for the test, each a folder of several files."""
+    days = [datetime.date(2020, 1, 1) + datetime.timedelta(i) for i in range(60)]
+    lines = [
+        (f"prices/stocks/{name}.csv", i + 1, str(day), 1.0, 2.0, 0.5, 1.5, 1.0 + i % 7, str(100 * i))
+        for name in ("AA", "BB")
+        for i, day in enumerate(days)
+    ]
+    lines.append(("prices/stocks/AA.csv", 61, "no day", 1.0, 2.0, 0.5, 1.5, 1.5, "7"))
+    at = datetime.datetime(2020, 4, 1)
+    requests = [(i, "c", at, at, str(100.0 * i), "2.5") for i in range(20)]
+    tables = {
+        "price_rows": spark.createDataFrame(lines, PRICE_ROWS_SCHEMA),
+        "symbol_meta": spark.createDataFrame([("AA",) + (None,) * 11], nullable(SYMBOL_META_SCHEMA)),
+        "volume_requests": spark.createDataFrame(requests, VOLUME_REQUESTS_SCHEMA),
+    }
+    for name, rows in tables.items():
+        rows.repartition(3).write.parquet(f"{scratch}/tables/{name}.parquet")
+    return f"{scratch}/tables"
+
+
+def test_ingest_stream_reads_a_table_of_several_files(spark, table_folder):
+    streamed = queries.ingest_price_stream(spark, table_folder).collect()
+    assert len(streamed) == 120
+    assert _multiset(streamed) == _multiset(queries.clean_price_bars(spark, table_folder).collect())
