@@ -390,3 +390,9 @@ def test_ingest_stream_reads_a_table_of_several_files(spark, table_folder):
     streamed = queries.ingest_price_stream(spark, table_folder).collect()
     assert len(streamed) == 120
     assert _multiset(streamed) == _multiset(queries.clean_price_bars(spark, table_folder).collect())
+
+
+def test_score_stream_reads_a_table_of_several_files(spark, table_folder):
+    replies = queries.score_request_stream(spark, table_folder).collect()
+    assert sorted(r.request_id for r in replies) == list(range(20))
+    assert all(r.status == "ok" and r.prediction is not None for r in replies)
