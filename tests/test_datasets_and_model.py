@@ -3,10 +3,11 @@
 import datetime
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricecraft.operators import datasets, model
+from pricecraft.operators import datasets, forest_search, model
 from pricecraft.plans import jobs
 
 TRAIN_SCHEMA = "symbol string, trade_date date, volume long, vol_moving_avg double, adj_close_rolling_med double"
@@ -100,3 +101,53 @@ def test_search_draws_ten_of_thirty_six(spark):
     drawn = model.draw_search_candidates()
     assert len(model.search_grid()) == 36 and len(drawn) == 10 and len(set(drawn)) == 10
     assert drawn == model.draw_search_candidates()
+
+
+def test_trees_grow_on_sums_as_on_rows():
+    rnd = np.random.default_rng(3)
+    bins = rnd.integers(0, 12, (2, 300))
+    label = np.where(bins[0] > 6, 50.0, 10.0) * np.where(bins[1] > 3, 1, 3) + rnd.integers(0, 9, 300)
+
+    def grow(rows, depth):
+        """The same tree by plain recursion: (feature, bin, left, right) or a leaf's mean."""
+        best = (1e-9, None)
+        for feature in (0, 1) if depth else ():
+            for value in np.unique(bins[feature, rows]):
+                left, right = rows[bins[feature, rows] <= value], rows[bins[feature, rows] > value]
+                if min(len(left), len(right)) >= 4:
+                    gain = len(left) * len(right) / len(rows) * (label[left].mean() - label[right].mean()) ** 2
+                    best = max(best, (gain, (feature, value, left, right)), key=lambda found: found[0])
+        if best[1] is None:
+            expected[rows] = label[rows].mean()
+        else:
+            grow(best[1][2], depth - 1)
+            grow(best[1][3], depth - 1)
+
+    cells, place = np.unique(bins[0] * 12 + bins[1], return_inverse=True)
+    n, total = np.bincount(place), np.bincount(place, label)
+    grown = forest_search.grow_tree(np.stack([cells // 12, cells % 12]), n, total, 4, {1, 3, 30})
+    for depth, prediction in grown.items():
+        expected = np.zeros(300)
+        grow(np.arange(300), depth)
+        assert prediction[place] == pytest.approx(expected)
+
+
+def test_samples_draw_rows_once_on_average():
+    counts = forest_search.bootstrap_counts(np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 20_000), 30)
+    assert counts.mean() == pytest.approx(1, abs=0.01) and counts.var() == pytest.approx(1, abs=0.02)
+    assert abs(np.corrcoef(counts[:, 0], counts[:, 1])[0, 1]) < 0.03
+
+
+def test_search_grows_deep_forests_without_a_job_for_each(spark):
+    df = spark.createDataFrame(planted_rows(n_symbols=10, days=100), TRAIN_SCHEMA)
+    candidates = [model.ForestSetting(100, 1, None), model.ForestSetting(60, 4, 8), model.ForestSetting(30, 1, 1)]
+    status, group = spark.sparkContext.statusTracker(), "deep-search"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        scores = {(r.draw_order, r.fold): r.r2 for r in jobs.tune(df, candidates, max_bins=64)[0].collect()}
+        n_jobs = len(status.getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert len(scores) == 15 and n_jobs < 60
+    for fold in range(5):
+        assert scores[0, fold] > 0.9 and scores[1, fold] > 0.9 and 0.3 < scores[2, fold] < 0.9
