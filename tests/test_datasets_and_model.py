@@ -2,6 +2,7 @@
 
 import datetime
 import random
+import uuid
 
 import numpy as np
 import pytest
@@ -151,3 +152,30 @@ def test_search_grows_deep_forests_without_a_job_for_each(spark):
     assert len(scores) == 15 and n_jobs < 60
     for fold in range(5):
         assert scores[0, fold] > 0.9 and scores[1, fold] > 0.9 and 0.3 < scores[2, fold] < 0.9
+
+
+def most_tasks(spark, run):
+    """Tasks in the largest stage of ``run()``, in a session that merges small partitions."""
+    status, group, key = spark.sparkContext.statusTracker(), str(uuid.uuid4()), "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    spark.conf.set(key, "false")
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        run()
+        stages = [stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds]
+        return max(info.numTasks for stage in stages if (info := status.getStageInfo(stage)))
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+        spark.conf.unset(key)
+
+
+def test_trees_of_a_search_grow_in_many_tasks(spark):
+    rows = spark.createDataFrame(planted_rows(days=20), TRAIN_SCHEMA).coalesce(1)
+    folded = rows.withColumn("fold", F.substring("symbol", 3, 1).cast("int") % 2).persist()
+    settings = [(60, 1, 5), (50, 2, 3)]
+
+    def search():
+        scores = forest_search.held_out_scores(folded, [0, 1], datasets.FEATURES, datasets.LABEL, settings, 1, 32)
+        assert len(scores.collect()) == 4
+
+    assert most_tasks(spark, search) == 12
+    folded.unpersist()
