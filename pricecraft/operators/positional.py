@@ -61,7 +61,7 @@ def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     before = F.sum("_n").over(Window.partitionBy("sec_type").orderBy("_range")) - F.col("_n")
     shifts = ranges.select("sec_type", "_range", (before - F.col("_first")).alias("_shift"))
     return (
-        placed.join(shifts, ["sec_type", "_range"])
+        placed.join(F.broadcast(shifts), ["sec_type", "_range"])
         .withColumn(name, F.col("_id") + F.col("_shift"))
         .drop("_range", "_id", "_shift")
     )
@@ -72,7 +72,7 @@ def _parts(stored: DataFrame, parts: dict[str, int]) -> DataFrame:
     files = numbered(stored.groupBy("sec_type", "src_path").agg(F.min("row_no").alias("first_row")), ["src_path"], "file_no")
     totals = files.groupBy("sec_type").agg(F.count(F.lit(1)).alias("n_files"))
     n_parts = F.coalesce(*[F.when(F.col("sec_type") == kind, F.lit(n)) for kind, n in parts.items()], F.lit(1))
-    dealt = files.join(totals, "sec_type").withColumns({"n_parts": n_parts}).withColumn(
+    dealt = files.join(F.broadcast(totals), "sec_type").withColumns({"n_parts": n_parts}).withColumn(
         "part", F.expr("((file_no + 1) * n_parts - 1) div n_files")
     )
     starts = dealt.groupBy("sec_type", "part").agg(F.min("first_row").alias("part_start"))
@@ -106,7 +106,8 @@ def positional_features(
     )
     longest = placed.groupBy("sec_type").agg(F.max("place").alias("last_place"))
     by_symbol = numbered(stored, ["symbol", "row_no"], "value_no")
-    used = by_symbol.join(longest, "sec_type").where(F.col("value_no") <= F.col("last_place"))
+    # A shuffle by security type would send nearly all rows to one task.
+    used = by_symbol.join(F.broadcast(longest), "sec_type").where(F.col("value_no") <= F.col("last_place"))
     piece = F.floor(F.col("value_no") / piece_rows)
     values = in_pieces(used, ["value_no"], piece, n, frame_features(n, F.lit(True))).select(
         "sec_type",

@@ -1,6 +1,7 @@
 """The older job's pairing of features with rows, against a row-by-row computation."""
 
 import random
+import re
 import statistics
 
 import pytest
@@ -79,3 +80,16 @@ def test_rows_take_the_features_at_their_place(spark, n, parts, piece_rows):
 def test_no_lines(spark):
     lines = spark.createDataFrame([], nullable(PRICE_ROWS_SCHEMA))
     assert positional_features(lines, spark.createDataFrame([], nullable(SYMBOL_META_SCHEMA))).isEmpty()
+
+
+def test_no_join_sends_a_security_type_to_one_task(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    lines = spark.createDataFrame(built_lines(), nullable(PRICE_ROWS_SCHEMA))
+    meta = spark.createDataFrame([listing("AA", "A one")], nullable(SYMBOL_META_SCHEMA))
+    spark.conf.set(key, "-1")
+    try:
+        plan = positional_features(lines, meta)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(key)
+    joined_by = re.findall(r"SortMergeJoin \[(.*?)\]", plan)
+    assert joined_by and all("," in columns for columns in joined_by)
