@@ -179,3 +179,10 @@ def test_trees_of_a_search_grow_in_many_tasks(spark):
 
     assert most_tasks(spark, search) == 12
     folded.unpersist()
+
+
+def test_forests_are_fitted_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 500)
+    rows = spark.createDataFrame(planted_rows(), TRAIN_SCHEMA).coalesce(1).persist()
+    assert most_tasks(spark, lambda: model.fit_forest(rows, model.ForestSetting(3, 1, 3), max_bins=16)) == 4
+    rows.unpersist()
