@@ -13,6 +13,7 @@ better than any other text and the limits would be too low.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,12 +21,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from pricecraft.llm.texts import map_texts, text_groups
 
 ORDER = 5
-# Text whose n-grams a task spells out at once; they take many times its size.
-SPELL_BYTES = 2 << 20
+# Text whose n-grams a task spells out at once; they take 100 times its size. To count, larger
+# groups leave fewer rows to add up; to score, they gain nothing.
+SPELL_BYTES = 1 << 20
+SCORE_BYTES = 1 << 18
 # Probabilities that a task holds at once; more take further passes over the documents.
 SHARD_GRAMS = 8_000_000
 # Above this quantile of trusted documents in its language, times a margin, a text is rejected.
@@ -50,8 +54,9 @@ def spell(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     characters = np.where(characters == 0, np.uint32(0xFFFD), characters)
     lengths = np.array([len(m) for m in marked], np.int64)
     sizes = np.maximum(lengths - ORDER + 1, 0)
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    starts = np.arange(len(owner)) + np.repeat(np.cumsum(lengths) - lengths - np.cumsum(sizes) + sizes, sizes)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    starts = np.repeat(np.cumsum(lengths) - lengths - np.cumsum(sizes) + sizes, sizes)
+    starts += np.arange(len(owner))
     hashes = np.zeros(max(len(characters) - ORDER + 1, 0), np.uint64)
     for i in range(ORDER):
         hashes *= np.uint64(0x9E3779B97F4A7C15)
@@ -144,39 +149,44 @@ def perplexities(docs: DataFrame, model: DataFrame, shard_grams: int = SHARD_GRA
     Each shard of the model adds its n-grams' part in a pass over ``docs``.
     """
     shards = max(-(-model.count() // shard_grams), 1)
-    names = ["doc_id", "lang", F.xxhash64("text").alias("_text")]
+    trusted = F.coalesce(F.col("source") != 0, F.lit(False)).alias("trusted")
+    texts = docs.select("doc_id", "lang", F.xxhash64("text").alias("_text"), trusted, F.coalesce("text", F.lit("")).alias("text"))
+    schema = StructType([*texts.schema.fields[:3], StructField("part", DoubleType())])
     parts = []
     for shard in range(shards):
-        mean = _mean_log_probability(model.where(F.pmod("key", F.lit(shards)) == shard))
-        parts.append(docs.select(*names, mean("text", F.col("source") != 0).alias("part")))
+        add = _add_mean_log_probability(model.where(F.pmod("key", F.lit(shards)) == shard))
+        parts.append(texts.mapInArrow(add, schema))
     summed = reduce(DataFrame.union, parts).groupBy("doc_id", "lang", "_text").agg(F.sum("part") / F.count("*") * shards)
     return summed.toDF("doc_id", "lang", "_text", "mean").select("doc_id", "lang", F.exp(-F.col("mean")).alias("perplexity"))
 
 
-def _mean_log_probability(shard: DataFrame):
-    """A function of texts and whether they are trusted: the log 
-    probabilities that ``shard`` has, summed and divided by the text's characters."""
+def _add_mean_log_probability(shard: DataFrame):
+    """A function that puts a number in the place of the last two columns, whether a text is trusted and
+    the text: the log probabilities that ``shard`` has, summed and divided by the text's characters."""
     table = shard.toArrow()
     keys, values = table.column("key").to_numpy(), np.stack([table.column(n).to_numpy() for n in ("p", "held")], axis=1)
     order = np.argsort(keys)
     shared = shard.sparkSession.sparkContext.broadcast((keys[order], values[order]))
 
-    @F.pandas_udf("double")
-    def mean(texts: pd.Series, trusted: pd.Series) -> pd.Series:
-        (keys, values), out = shared.value, []
-        column = trusted.to_numpy(np.int64)
-        batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts.fillna(""), pa.string())], ["id", "text"])
-        for rows, group in text_groups(batch, SPELL_BYTES):
+    def means(batch: pa.RecordBatch) -> Iterator[float | None]:
+        keys, values = shared.value
+        column = batch.column("trusted").to_numpy(zero_copy_only=False).astype(np.int64)
+        numbered = pa.record_batch([pa.array(range(len(column))), batch.column("text")], ["id", "text"])
+        for rows, group in text_groups(numbered, SCORE_BYTES):
             _, _, hashes, owner = spell(group)
             codes, own = pd.factorize(hashes)
             at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
             found = np.where((keys[at] == own)[:, None], values[at], 0.0) if len(keys) else np.zeros((len(own), 2))
             sizes = np.bincount(owner, minlength=len(group))
             sums = np.bincount(owner, found[codes, column[rows][owner]], len(group))
-            out += [s / n if n else None for s, n in zip(sums.tolist(), sizes.tolist())]
-        return pd.Series(out, dtype="float64")
+            yield from (s / n if n else None for s, n in zip(sums.tolist(), sizes.tolist()))
 
-    return mean
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = pa.array(means(batch), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], part], names=[*batch.schema.names[:3], "part"])
+
+    return add
 
 
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -259,6 +261,22 @@ def test_quality_model_has_every_ngram(spark, docs):
         assert row["perplexity"] == pytest.approx(parts[key]["perplexity"])
 
 
+def test_scoring_takes_little_memory_whatever_the_batch(spark):
+    """The long texts are made up for this test."""
+    model = spark.createDataFrame([(1, -1.0, -1.0)], "key long, p float, held float")
+    add = quality._add_mean_log_probability(model)
+    texts = [" ".join(str(i * k) for i in range(2_000)) for k in range(1, 401)]
+    columns = {"doc_id": range(400), "lang": ["en"] * 400, "_text": range(400), "trusted": [False] * 400, "text": texts}
+    batch = pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
+    tracemalloc.start()
+    try:
+        (scored,) = add(iter([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scored.num_rows == 400 and peak < 60e6
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     """The smaller tables have too few toxic documents to learn from."""
     documents = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
