@@ -65,27 +65,37 @@ def _price_file_writer(root: str):
     """The task function that writes price files under ``root``.
 
     Everything it uses is defined inside it or comes from the standard
-    library, pandas and pyarrow, so Spark ships it to the executors by value
+    library, numpy and pyarrow, so Spark ships it to the executors by value
     and they need no copy of this package.
     """
     header = [h for h, _ in PRICE_CSV_COLUMNS]
     columns = [c for _, c in PRICE_CSV_COLUMNS]
 
     def write_files(batches):
-        import csv
         import io
-        import math
         import uuid
 
-        import pandas as pd
-        from pyarrow import fs
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        from pyarrow import csv, fs
 
         filesystem, base = fs.FileSystem.from_uri(root)
 
-        def text(value):
-            if isinstance(value, float):
-                return None if math.isnan(value) else repr(value)
-            return value
+        def as_written(column):
+            """NaN and empty text become NULL, an empty field."""
+            missing = pc.is_nan(column) if pa.types.is_floating(column.type) else pc.equal(column, "")
+            return pc.if_else(missing, None, column)
+
+        def append(buffer, rows):
+            """Text is quoted only if some of it has to be."""
+            part = io.BytesIO()
+            try:
+                csv.write_csv(rows, part, csv.WriteOptions(include_header=False, quoting_style="none"))
+            except pa.ArrowInvalid:
+                part = io.BytesIO()
+                csv.write_csv(rows, part, csv.WriteOptions(include_header=False, quoting_style="needed"))
+            buffer.write(part.getbuffer())
 
         def write(relative, body):
             # Write under a temporary name and move, so a retried task never
@@ -94,26 +104,31 @@ def _price_file_writer(root: str):
             filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
             temporary = f"{target}.{uuid.uuid4().hex}.tmp"
             with filesystem.open_output_stream(temporary) as out:
-                out.write(body.encode("utf-8"))
+                out.write(body)
             filesystem.move(temporary, target)
 
-        current, buffer, writer, count = None, None, None, 0
+        current, buffer, count = None, None, 0
         written = []
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                if row.src_path != current:
+            paths = batch.column("src_path").to_numpy(zero_copy_only=False)
+            rows = pa.RecordBatch.from_arrays([as_written(batch.column(c)) for c in columns], header)
+            starts = [0, *(np.flatnonzero(paths[1:] != paths[:-1]) + 1).tolist(), len(paths)]
+            for start, end in zip(starts[:-1], starts[1:]):
+                if start == end:
+                    continue
+                if paths[start] != current:
                     if current is not None:
                         write(current, buffer.getvalue())
                         written.append((current, count))
-                    current, buffer, count = row.src_path, io.StringIO(), 0
-                    writer = csv.writer(buffer, lineterminator="\n")
-                    writer.writerow(header)
-                writer.writerow([text(getattr(row, c)) for c in columns])
-                count += 1
+                    current, buffer, count = paths[start], io.BytesIO(), 0
+                    buffer.write(",".join(header).encode() + b"\n")
+                append(buffer, rows.slice(start, end - start))
+                count += end - start
         if current is not None:
             write(current, buffer.getvalue())
             written.append((current, count))
-        yield pd.DataFrame(written, columns=["src_path", "n_lines"])
+        names, counts = [path for path, _ in written], [n for _, n in written]
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(counts, pa.int64())], ["src_path", "n_lines"])
 
     return write_files
 
@@ -123,15 +138,12 @@ def stage_price_csv(lines: DataFrame, root: str) -> DataFrame:
     ``src_path`` under ``root``; returns (src_path, n_lines) per file written.
 
     Lines are shuffled by file, so each file is written whole by one task;
-    the result is lazy, and the files are written when it is evaluated.
+    the result is lazy, and the files are written when it is evaluated. One
+    shuffle and one sort serve both to find repeated lines and to write.
     """
-    rows = (
-        distinct_lines(lines)
-        .select("src_path", "line_no", *[c for _, c in PRICE_CSV_COLUMNS])
-        .repartition("src_path")
-        .sortWithinPartitions("src_path", "line_no")
-    )
-    return rows.mapInPandas(_price_file_writer(root.rstrip("/")), _STAGED_SCHEMA)
+    by_file = lines.select("src_path", "line_no", *[c for _, c in PRICE_CSV_COLUMNS]).repartition("src_path")
+    rows = distinct_lines(by_file).sortWithinPartitions("src_path", "line_no")
+    return rows.mapInArrow(_price_file_writer(root.rstrip("/")), _STAGED_SCHEMA)
 
 
 def _relative_path(root: str) -> F.Column:
