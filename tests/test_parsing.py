@@ -104,3 +104,12 @@ def test_paths(spark):
         sec_type_from_path("p"), symbol_from_path("p"), legacy_symbol(symbol_from_path("p"))
     ).collect()
     assert [tuple(r) for r in rows] == [tuple(x[1:]) for x in PATHS]
+
+
+def test_days_are_read_without_a_date_pattern(spark, capsys):
+    """A pattern is parsed through a timestamp, which took most of the time of reading price lines."""
+    texts = ["2020-02-29", "2021-02-29", "0000-01-01", "2020-1-01", "2020-01-01 ", "2020-01-01\n", "20200101"]
+    days = spark.createDataFrame([(t,) for t in texts], "text string").select(parse_trade_date("text").cast("string").alias("day"))
+    assert [r.day for r in days.collect()] == ["2020-02-29", None, "0000-01-01", None, None, None, None]
+    days.explain()
+    assert "gettimestamp" not in capsys.readouterr().out
