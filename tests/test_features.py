@@ -7,6 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from pricecraft.operators.datasets import training_set
 from pricecraft.operators.features import (
     approx_rolling_median,
     feature_coverage,
@@ -209,3 +210,18 @@ def test_latest_features_take_the_last_copy(spark):
     prices = sorted(r[8] for r in rows[-30:])
     assert got.vol_moving_avg == pytest.approx(sum(frame) / 30)
     assert got.adj_close_rolling_med == pytest.approx((prices[14] + prices[15]) / 2)
+
+
+def test_training_rows_read_their_bars_once(spark, scratch):
+    days = [datetime.date(2020, 1, 1) + datetime.timedelta(k) for k in range(40)]
+    bars = [("stocks", "A", "Name", day, 1.0, 2.0, 0.5, 1.5, float(k), k) for k, day in enumerate(days)]
+    spark.createDataFrame(bars, SCHEMA).write.parquet(f"{scratch}/bars")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(price):
+        read.add(1)
+        return price
+
+    stored = spark.read.parquet(f"{scratch}/bars").withColumn("open", F.udf(counted, "double")("open"))
+    assert len(training_set(rolling_features(stored)).collect()) == 11
+    assert read.value == 40
