@@ -3,7 +3,7 @@
 The package turns raw per-symbol price lines into typed bars, adds rolling
 per-symbol features (trailing mean volume, exact trailing median adjusted
 close), builds training data for a random-forest model of volume, tunes,
-fits and saves that model with MLlib, and answers prediction requests in
+fits and saves that model, and answers prediction requests in
 batch or as a Structured Streaming job.
 
 Every function takes and returns Spark DataFrames; reading and writing

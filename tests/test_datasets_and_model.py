@@ -186,3 +186,19 @@ def test_forests_are_fitted_in_many_tasks(spark, monkeypatch):
     rows = spark.createDataFrame(planted_rows(), TRAIN_SCHEMA).coalesce(1).persist()
     assert most_tasks(spark, lambda: model.fit_forest(rows, model.ForestSetting(3, 1, 3), max_bins=16)) == 4
     rows.unpersist()
+
+
+def test_a_deep_forest_takes_no_more_jobs_than_a_shallow_one(spark):
+    rows = spark.createDataFrame(planted_rows(), TRAIN_SCHEMA).persist()
+    rows.count()
+    status, n_jobs = spark.sparkContext.statusTracker(), []
+    for depth in (2, None):
+        group = f"fit-{depth}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            model.fit_forest(rows, model.ForestSetting(5, 1, depth), max_bins=32)
+            n_jobs.append(len(status.getJobIdsForGroup(group)))
+        finally:
+            spark.sparkContext.setJobGroup("", "")
+    rows.unpersist()
+    assert n_jobs[0] == n_jobs[1]
